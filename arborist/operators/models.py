@@ -44,15 +44,17 @@ class TreeModel:
     def score(self, df: DataFrame, prefix: str = "") -> DataFrame:
         """Append features, rawPrediction, probability, prediction, leaf and predicted_label.
 
-        With a ``prefix`` the model's output columns are renamed so that a second
-        model can score the same rows.
+        With a ``prefix`` only the input columns and the model's renamed outputs
+        are kept, so that a second model can score the same rows.
         """
         out = feat.decoder(self.labels).transform(self.classifier.transform(self.featurize(df)))
-        if prefix:
-            for c in ("rawPrediction", "probability", "prediction", "leaf", "predicted_label"):
-                if c in out.columns:
-                    out = out.withColumnRenamed(c, f"{prefix}{c}")
-        return out
+        if not prefix:
+            return out
+        outputs = ("rawPrediction", "probability", "prediction", "leaf", "predicted_label")
+        return out.select(
+            *[F.col(c) for c in df.columns],
+            *[F.col(c).alias(f"{prefix}{c}") for c in outputs if c in out.columns],
+        )
 
     def class_index(self, label: str) -> int | None:
         return feat.index_of(self.labels, label)

@@ -481,7 +481,7 @@ def census_tree_forest_agreement(spark: SparkSession, folder: str) -> DataFrame:
     tree = fitted(spark, folder, TREE).model
     forest = fitted(spark, folder, FOREST).model
     test = _test(spark, folder)
-    both = tree.score(forest.score(test, prefix="forest_").drop("features", "indexedLabel"), prefix="tree_")
+    both = tree.score(forest.score(test, prefix="forest_"), prefix="tree_")
     t_ok = (F.col("tree_predicted_label") == F.col("label")).cast("long")
     f_ok = (F.col("forest_predicted_label") == F.col("label")).cast("long")
     same = (F.col("tree_predicted_label") == F.col("forest_predicted_label")).cast("double")
@@ -637,7 +637,7 @@ def census_surrogate_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Forest and surrogate predictions side by side for each test record, from one scored table."""
     forest = fitted(spark, folder, FOREST).model
     tree = surrogate(spark, folder).model
-    both = tree.score(forest.score(_test(spark, folder), prefix="forest_").drop("features", "indexedLabel"), prefix="surrogate_")
+    both = tree.score(forest.score(_test(spark, folder), prefix="forest_"), prefix="surrogate_")
     return both.select(
         "line_id", "label",
         F.col("forest_prediction").alias("forest_prediction"),
