@@ -48,6 +48,30 @@ def node_table(spark: SparkSession, model: TreeModel, path: str | None = None) -
     return read_node_table(spark, path, model.is_forest)
 
 
+def tree_tables(
+    spark: SparkSession,
+    model: TreeModel,
+    category_labels: dict[str, list[str]] | None = None,
+    path: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Described nodes and root-to-node paths of a fitted model, written once.
+
+    Both tables are model-sized; they are written next to the saved model in
+    the shared folder and read back, so every report on the model reads two
+    small files instead of re-deriving them, and a lost executor loses nothing.
+    """
+    path = path or fresh_path(spark, "model")
+    nodes = node_table(spark, model, path)
+    labels = model.category_labels if category_labels is None else category_labels
+    described = described_nodes(
+        nodes, feat.slot_table(spark, model.spec), feat.dictionary_table(spark, labels), model.labels
+    )
+    described.write.parquet(f"{path}/described")
+    described = spark.read.parquet(f"{path}/described")
+    node_paths(described).write.parquet(f"{path}/paths")
+    return described, spark.read.parquet(f"{path}/paths")
+
+
 def read_node_table(spark: SparkSession, path: str, is_forest: bool) -> DataFrame:
     data = spark.read.parquet(f"{path}/data")
     if is_forest:

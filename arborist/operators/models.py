@@ -60,10 +60,6 @@ class TreeModel:
         return feat.index_of(self.labels, label)
 
 
-def _fit_input(stages: PipelineModel, train: DataFrame) -> DataFrame:
-    return stages.transform(train).select("features", "indexedLabel").persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def fit_tree(
     train: DataFrame,
     spec: FeatureSpec,
@@ -76,21 +72,26 @@ def fit_tree(
     labels: list[str] | None = None,
     label_col: str = "indexedLabel",
 ) -> TreeModel:
-    """Fit one classification tree; ``max_bins`` grows to fit every categorical feature."""
-    stages = stages or feat.featurizer(spec, train, handle_invalid)
-    labels = labels or feat.label_values(stages)
-    bins = feat.bins_needed(feat.category_labels(stages), max_bins, handle_invalid == "keep")
-    label = F.col(label_col)
-    if label_col != "indexedLabel":
-        label = label.alias("indexedLabel", metadata={"ml_attr": {"type": "nominal", "name": "indexedLabel", "vals": list(labels)}})
-    data = stages.transform(train).select("features", label).persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit one classification tree; ``max_bins`` grows to fit every categorical feature.
+
+    The training rows are persisted for the whole fit, so the dictionary fits
+    and the tree's passes read them once instead of recomputing their lineage.
+    """
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        stages = stages or feat.featurizer(spec, train, handle_invalid)
+        labels = labels or feat.label_values(stages)
+        bins = feat.bins_needed(feat.category_labels(stages), max_bins, handle_invalid == "keep")
+        label = F.col(label_col)
+        if label_col != "indexedLabel":
+            label = label.alias("indexedLabel", metadata={"ml_attr": {"type": "nominal", "name": "indexedLabel", "vals": list(labels)}})
+        data = stages.transform(train).select("features", label)
         clf = DecisionTreeClassifier(
             labelCol="indexedLabel", featuresCol="features", leafCol="leaf",
             maxDepth=max_depth, maxBins=bins, impurity=impurity, seed=seed,
         ).fit(data)
     finally:
-        data.unpersist()
+        train.unpersist()
     return TreeModel(spec, feat.relax_label_indexer(stages), clf, labels)
 
 
@@ -104,24 +105,31 @@ def fit_forest(
     seed: int = 1,
     handle_invalid: str = "keep",
     feature_subset: str = "auto",
+    memory_mb: int = 1024,
 ) -> TreeModel:
     """Fit a bagged forest (bootstrap rows, per-node feature subsets).
 
+    ``memory_mb`` bounds the split statistics gathered per pass; a larger bound
+    splits more nodes per pass over the data. Node ids are cached between
+    levels so deep trees do not re-walk every tree for every row.
+
     The same seed gives a different forest under a different partitioning of
     the input, so forest outputs are reproducible per input layout only.
     """
-    stages = feat.featurizer(spec, train, handle_invalid)
-    labels = feat.label_values(stages)
-    bins = feat.bins_needed(feat.category_labels(stages), max_bins, handle_invalid == "keep")
-    data = _fit_input(stages, train)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        stages = feat.featurizer(spec, train, handle_invalid)
+        labels = feat.label_values(stages)
+        bins = feat.bins_needed(feat.category_labels(stages), max_bins, handle_invalid == "keep")
+        data = stages.transform(train).select("features", "indexedLabel")
         clf = RandomForestClassifier(
             labelCol="indexedLabel", featuresCol="features", leafCol="leaf",
             numTrees=num_trees, maxDepth=max_depth, maxBins=bins, impurity=impurity,
             seed=seed, featureSubsetStrategy=feature_subset, bootstrap=True, subsamplingRate=1.0,
+            maxMemoryInMB=memory_mb, cacheNodeIds=True, checkpointInterval=10,
         ).fit(data)
     finally:
-        data.unpersist()
+        train.unpersist()
     return TreeModel(spec, feat.relax_label_indexer(stages), clf, labels)
 
 

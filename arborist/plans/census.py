@@ -15,7 +15,7 @@ one model share one fit.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -334,25 +334,18 @@ def census_unseen_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass
 class FittedModel:
-    """A fitted census model and, once asked for, its node table."""
+    """A fitted census model and, once asked for, its node and path tables."""
 
     model: TreeModel
     book: Codebook
     folder: str
-    node_path: str | None = None
-    extra: dict = field(default_factory=dict)
+    tables: tuple[DataFrame, DataFrame] | None = None
 
-    def nodes(self, spark: SparkSession) -> DataFrame:
-        if self.node_path is None:
-            path = fresh_path(spark, "model")
-            self.model.classifier.write().save(path)
-            self.node_path = path
-        return explain.read_node_table(spark, self.node_path, self.model.is_forest)
-
-    def described(self, spark: SparkSession) -> DataFrame:
-        slots = feat.slot_table(spark, self.model.spec)
-        dicts = feat.dictionary_table(spark, self.model.category_labels)
-        return explain.described_nodes(self.nodes(spark), slots, dicts, self.model.labels)
+    def tree_tables(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """(described nodes, paths), written to the shared folder on first use."""
+        if self.tables is None:
+            self.tables = explain.tree_tables(spark, self.model)
+        return self.tables
 
 
 _FITTED: dict[tuple, FittedModel] = {}
@@ -520,16 +513,14 @@ def census_forest_importances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rules(spark, folder, settings) -> DataFrame:
-    fm = fitted(spark, folder, settings)
-    described = fm.described(spark)
-    return explain.leaf_rules(described, explain.node_paths(described))
+    described, paths = fitted(spark, folder, settings).tree_tables(spark)
+    return explain.leaf_rules(described, paths)
 
 
 def census_tree_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """The census tree as one row per node."""
-    fm = fitted(spark, folder, TREE)
-    described = fm.described(spark)
-    return explain.node_report(described, explain.node_paths(described)).drop("tree_id")
+    described, paths = fitted(spark, folder, TREE).tree_tables(spark)
+    return explain.node_report(described, paths).drop("tree_id")
 
 
 def census_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -670,9 +661,8 @@ def census_surrogate_confusion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def census_surrogate_rules(spark: SparkSession, folder: str) -> DataFrame:
-    fm = surrogate(spark, folder)
-    described = fm.described(spark)
-    return explain.leaf_rules(described, explain.node_paths(described)).select("rule", "depth", "prediction", "train_rows")
+    described, paths = surrogate(spark, folder).tree_tables(spark)
+    return explain.leaf_rules(described, paths).select("rule", "depth", "prediction", "train_rows")
 
 
 def census_surrogate_importances(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arborist.operators import evaluate, explain
-from arborist.operators import features as feat
 from arborist.operators.models import TreeModel, fit_tree
 from arborist.operators.prepare import one_row_per_key
 from arborist.operators.split import stratified_split
-from arborist.session import fresh_path
 from arborist.sources.csv import read_csv_inferred
 from arborist.spec import FeatureSpec
 
@@ -141,9 +139,6 @@ def credit_tree_importances(spark: SparkSession, folder: str) -> DataFrame:
 def credit_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Decision rules of the credit tree on the named client columns."""
     model, _ = credit_model(spark, folder)
-    nodes = explain.node_table(spark, model, fresh_path(spark, "model"))
-    described = explain.described_nodes(
-        nodes, feat.slot_table(spark, model.spec), feat.dictionary_table(spark, {}), model.labels
-    )
-    rules = explain.leaf_rules(described, explain.node_paths(described))
+    described, paths = explain.tree_tables(spark, model, {})
+    rules = explain.leaf_rules(described, paths)
     return rules.select("rule", "depth", F.col("prediction").cast("int").alias("prediction"), "train_rows")

@@ -18,7 +18,6 @@ from arborist.operators import features as feat
 from arborist.operators.models import TreeModel, fit_tree
 from arborist.operators.prepare import one_row_per_key
 from arborist.operators.split import hash_split, stratified_split
-from arborist.session import fresh_path
 from arborist.sources.tables import range_grid
 from arborist.spec import FeatureSpec
 
@@ -131,13 +130,10 @@ def shape_tree_grid_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rules(spark: SparkSession, model: TreeModel, indicators: bool = False) -> DataFrame:
-    nodes = explain.node_table(spark, model, fresh_path(spark, "model"))
-    slots = feat.slot_table(spark, model.spec)
     # A one-hot slot is a two-category feature to the tree: 0 (absent) or 1 (present).
-    labels = {f: ["0", "1"] for f in model.spec.continuous} if indicators else model.category_labels
-    dicts = feat.dictionary_table(spark, labels)
-    described = explain.described_nodes(nodes, slots, dicts, model.labels)
-    return explain.leaf_rules(described, explain.node_paths(described))
+    labels = {f: ["0", "1"] for f in model.spec.continuous} if indicators else None
+    described, paths = explain.tree_tables(spark, model, labels)
+    return explain.leaf_rules(described, paths)
 
 
 def shape_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
