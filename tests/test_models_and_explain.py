@@ -166,3 +166,17 @@ def test_class_balance_shares_sum_to_one(spark):
     rows = profile.class_balance(df, "l", by=["b"]).collect()
     for b in ("t", "u"):
         assert sum(r["share"] for r in rows if r["b"] == b) == pytest.approx(1.0)
+
+
+def test_persisted_node_format_is_pinned(spark, height_tree):
+    """The node table is read from the classifier's saved data; pin the columns it relies on."""
+    from arborist.session import fresh_path
+
+    path = fresh_path(spark, "model")
+    height_tree.classifier.write().save(path)
+    raw = spark.read.parquet(f"{path}/data")
+    assert {"id", "prediction", "impurity", "impurityStats", "rawCount", "gain", "leftChild", "rightChild", "split"} <= set(raw.columns)
+    assert {"featureIndex", "leftCategoriesOrThreshold", "numCategories"} == set(raw.schema["split"].dataType.names)
+    nodes = explain.read_node_table(spark, path, is_forest=False).collect()
+    leaves = [n for n in nodes if n["left_child"] is None]
+    assert len(leaves) == 3 and all(n["gain"] is None and n["feature_index"] is None for n in leaves)
