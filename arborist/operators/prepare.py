@@ -83,10 +83,15 @@ def except_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def one_row_per_key(df: DataFrame, *keys: str) -> DataFrame:
-    """Keep one row per key: the de-duplication of re-delivered exact copies.
+    """Keep one row per key, for tables whose rows with an equal key are whole-row copies
+    (re-delivered files, client retries).
 
-    For tables whose rows with an equal key are whole-row copies this is exact
-    whichever copy survives. One shuffle on the key; a key has a handful of
-    copies at most, so no task holds a hot group.
+    Under that promise a plain ``distinct`` is exact, and it plans as a hash
+    aggregate; ``dropDuplicates(keys)`` would keep ``first()`` of every other
+    column, which for text columns plans as a sort of the whole table. The
+    keys document the promise; they are not needed for the computation.
     """
-    return df.dropDuplicates(list(keys))
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"unknown key columns: {missing}")
+    return df.distinct()

@@ -2,8 +2,8 @@
 
 Data flow::
 
-    census_lines --(one row per line_id, blank lines dropped)--> parsed lines
-      --(cut at commas, ltrim, numbers to double, label dots removed)--> clean records
+    census_lines --(blank lines dropped, cut at commas)--> parsed lines
+      --(ltrim, numbers to double, label dots removed; one row per line_id)--> clean records
       --(15 pieces, six numbers, a known label)--> valid records | quarantined lines
       --(dictionaries and label index fitted on train)--> tree / forest --> reports
 
@@ -84,10 +84,14 @@ def request_column(name: str) -> str:
 # ---------------------------------------------------------------- ingest
 
 def parse_lines(lines: DataFrame, n_fields: int = N_FIELDS) -> DataFrame:
-    """Non-blank lines, one per line_id, cut into ``_c0..`` pieces exactly as written."""
+    """Non-blank lines cut into ``_c0..`` pieces exactly as written, plus the piece count.
+
+    No de-duplication happens here; callers drop re-delivered copies after
+    deriving the narrow columns they need, so long raw lines never cross a
+    shuffle.
+    """
     nonblank = lines.where(F.trim(F.col("line")) != "")
-    once = one_row_per_key(nonblank, "line_id")
-    return once.select(
+    return nonblank.select(
         "line_id", "batch", "file", "line_no", "loaded_at", "line",
         *split_delimited("line", n_fields),
         piece_count("line").alias("pieces"),
@@ -115,7 +119,8 @@ def clean_records(parsed: DataFrame, book: Codebook) -> DataFrame:
     >40K. Otherwise the reason is 'note' (text starting with | or #), else
     'field_count', else 'bad_number', else 'bad_label'.
     """
-    named = parsed.select("line_id", "batch", "file", "line_no", "loaded_at", "line", "pieces", *clean_fields(book))
+    kept = [c for c in parsed.columns if not c.startswith("_c")]
+    named = parsed.select(*kept, *clean_fields(book))
     numbers_ok = F.lit(True)
     for c in book.continuous:
         numbers_ok = numbers_ok & F.col(c).isNotNull()
@@ -132,10 +137,27 @@ def clean_records(parsed: DataFrame, book: Codebook) -> DataFrame:
     return named.withColumn("valid", valid).withColumn("reason", reason)
 
 
+_RECORDS: dict[tuple, str] = {}
+
+
 def census_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned records of every non-blank line, with ``valid`` and ``reason``."""
-    book = read_codebook(spark, folder)
-    return clean_records(parse_lines(_table(spark, folder, "census_lines")), book)
+    """Cleaned records of every non-blank line, with ``valid`` and ``reason``.
+
+    Parsing and de-duplication run once per application and folder: the
+    cleaned table (typed columns, no raw text) is written to the shared
+    folder and every later query reads it, so downstream jobs scan a narrow
+    columnar table and a lost executor never forces a re-parse.
+    """
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _RECORDS:
+        book = read_codebook(spark, folder)
+        path = fresh_path(spark, "census-records")
+        records = clean_records(parse_lines(_table(spark, folder, "census_lines")), book).drop("line")
+        # Rows equal in line_id are whole-row copies, so a distinct over the derived
+        # columns keeps one row per line_id; it is a hash aggregate with no sort.
+        records.distinct().write.parquet(path)
+        _RECORDS[key] = path
+    return spark.read.parquet(_RECORDS[key])
 
 
 def valid_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +170,7 @@ def valid_records(spark: SparkSession, folder: str) -> DataFrame:
 def parse_census_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines as fifteen positional string pieces, as a headerless CSV read gives them."""
     parsed = parse_lines(_table(spark, folder, "census_lines"))
-    return parsed.select("line_id", "batch", "file", *[f"_c{i}" for i in range(N_FIELDS)])
+    return parsed.select("line_id", "batch", "file", *[f"_c{i}" for i in range(N_FIELDS)]).distinct()
 
 
 def census_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,25 +180,24 @@ def census_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def census_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per extract: rows, distinct line_ids, blank lines, valid records and quarantined lines."""
-    lines = _table(spark, folder, "census_lines")
-    raw = lines.groupBy("batch").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("line_id").alias("line_ids"))
-    blank = (
-        lines.where(F.trim(F.col("line")) == "").select("batch", "line_id").distinct()
-        .groupBy("batch").agg(F.count(F.lit(1)).alias("blank"))
-    )
-    recs = census_records(spark, folder).groupBy("batch").agg(
-        F.sum(F.col("valid").cast("long")).alias("records"),
-        F.sum((~F.col("valid")).cast("long")).alias("quarantined"),
+    """Per extract: rows, distinct line_ids, blank lines, valid records and quarantined lines.
+
+    One scan and one shuffle: lines are grouped by line_id (counting the
+    re-delivered copies), and validity is judged on that single copy.
+    """
+    book = read_codebook(spark, folder)
+    lines = _table(spark, folder, "census_lines").select("line_id", "batch", "line")
+    parsed = lines.select("line_id", "batch", "line", *split_delimited("line", N_FIELDS), piece_count("line").alias("pieces"))
+    flags = clean_records(parsed, book).select(
+        "batch", "line_id", (F.trim(F.col("line")) == "").alias("blank"), "valid"
     )
-    return (
-        raw.join(blank, "batch", "left").join(recs, "batch", "left")
-        .select(
-            "batch", "rows", "line_ids",
-            F.coalesce("blank", F.lit(0)).cast("long").alias("blank"),
-            F.coalesce("records", F.lit(0)).cast("long").alias("records"),
-            F.coalesce("quarantined", F.lit(0)).cast("long").alias("quarantined"),
-        )
+    per_line = flags.groupBy("batch", "line_id", "blank", "valid").agg(F.count(F.lit(1)).alias("copies"))
+    return per_line.groupBy("batch").agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("line_ids"),
+        F.sum(F.col("blank").cast("long")).alias("blank"),
+        F.sum((~F.col("blank") & F.col("valid")).cast("long")).alias("records"),
+        F.sum((~F.col("blank") & ~F.col("valid")).cast("long")).alias("quarantined"),
     )
 
 
@@ -201,7 +222,8 @@ def census_data_quality(spark: SparkSession, folder: str) -> DataFrame:
         else:
             cleaned = text
         items.append(F.struct(F.lit(name).alias("field"), (text == "?").alias("unknown"), cleaned.alias("value")))
-    long = parsed.select("batch", F.explode(F.array(*items)).alias("_f")).select("batch", "_f.*")
+    per_line = parsed.select("line_id", "batch", F.array(*items).alias("_fields")).distinct()
+    long = per_line.select("batch", F.explode("_fields").alias("_f")).select("batch", "_f.*")
     return long.groupBy("batch", "field").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("value").isNull().cast("long")).alias("nulls"),

@@ -63,7 +63,8 @@ def start_class_counts(spark: SparkSession, source: str, book: census.Codebook,
                        available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Running valid-record counts per (batch, label), each line_id counted once."""
     lines = _stream(spark, source, max_files)
-    recs = census.clean_records(census.parse_lines(lines), book).where("valid")
+    once = census.clean_records(census.parse_lines(lines), book).drop("line").dropDuplicates(["line_id"])
+    recs = once.where("valid")
     counts = recs.groupBy("batch", F.col(book.label).alias("label")).agg(F.count(F.lit(1)).alias("n"))
     writer = (
         counts.writeStream.outputMode("update")
