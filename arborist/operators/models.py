@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arborist.operators import features as feat
+from arborist.operators.prepare import spread
 from arborist.spec import FeatureSpec
 
 
@@ -77,7 +78,7 @@ def fit_tree(
     The training rows are persisted for the whole fit, so the dictionary fits
     and the tree's passes read them once instead of recomputing their lineage.
     """
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stages = stages or feat.featurizer(spec, train, handle_invalid)
         labels = labels or feat.label_values(stages)
@@ -116,7 +117,7 @@ def fit_forest(
     The same seed gives a different forest under a different partitioning of
     the input, so forest outputs are reproducible per input layout only.
     """
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stages = feat.featurizer(spec, train, handle_invalid)
         labels = feat.label_values(stages)

@@ -95,3 +95,17 @@ def one_row_per_key(df: DataFrame, *keys: str) -> DataFrame:
     if missing:
         raise ValueError(f"unknown key columns: {missing}")
     return df.distinct()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a table over the cluster when it has fewer partitions than cores.
+
+    A large input already has many splits and passes through unchanged; a
+    small one (a single file or row group, or a shuffle that adaptive
+    execution coalesced) would otherwise keep every later pass, such as a
+    tree fit's, on one task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from arborist.operators import evaluate, explain, profile
 from arborist.operators import features as feat
 from arborist.operators.models import TreeModel, class_probability, expand_scores, fit_forest, fit_tree
-from arborist.operators.prepare import one_row_per_key
+from arborist.operators.prepare import one_row_per_key, spread
 from arborist.session import fresh_path
 from arborist.sources.csv import piece_count, split_delimited
 from arborist.spec import FeatureSpec
@@ -41,8 +41,13 @@ PD_FIELDS = ("education", "marital-status")
 N_FIELDS = 15
 
 
+# Tables that grow with the data; they are spread over the cluster when under-split.
+_LARGE = ("census_lines", "census_requests")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    df = spark.read.parquet(f"{folder}/{name}.parquet")
+    return spread(df) if name in _LARGE else df
 
 
 @dataclass(frozen=True)
@@ -208,10 +213,15 @@ def census_class_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def census_data_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Per extract and field: rows, nulls after cleaning, '?' markers and distinct cleaned values."""
+    """Per extract and field: rows, nulls after cleaning, '?' markers and distinct cleaned values.
+
+    Each line's cleaned values and '?' flags are derived as plain columns,
+    copies are dropped with a hash distinct, and only then is the line turned
+    into one row per field before the grouped counts.
+    """
     book = read_codebook(spark, folder)
     parsed = parse_lines(_table(spark, folder, "census_lines"))
-    items = []
+    cols = []
     for i, (name, kind) in enumerate(zip(book.names, book.kinds)):
         text = F.ltrim(F.col(f"_c{i}"))
         if kind == "continuous":
@@ -221,13 +231,17 @@ def census_data_quality(spark: SparkSession, folder: str) -> DataFrame:
             cleaned = F.regexp_replace(text, r"\.", "")
         else:
             cleaned = text
-        items.append(F.struct(F.lit(name).alias("field"), (text == "?").alias("unknown"), cleaned.alias("value")))
-    per_line = parsed.select("line_id", "batch", F.array(*items).alias("_fields")).distinct()
-    long = per_line.select("batch", F.explode("_fields").alias("_f")).select("batch", "_f.*")
+        cols += [F.coalesce(text == "?", F.lit(False)).alias(f"u{i}"), cleaned.alias(f"v{i}")]
+    per_line = parsed.select("line_id", "batch", *cols).distinct()
+    items = [
+        F.struct(F.lit(name).alias("field"), F.col(f"u{i}").alias("unknown"), F.col(f"v{i}").alias("value"))
+        for i, name in enumerate(book.names)
+    ]
+    long = per_line.select("batch", F.explode(F.array(*items)).alias("_f")).select("batch", "_f.*")
     return long.groupBy("batch", "field").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("value").isNull().cast("long")).alias("nulls"),
-        F.sum(F.coalesce(F.col("unknown"), F.lit(False)).cast("long")).alias("unknown"),
+        F.sum(F.col("unknown").cast("long")).alias("unknown"),
         F.count_distinct("value").alias("distinct_values"),
     )
 

@@ -102,9 +102,11 @@ def test_document_quality_tree(spark, sf):
 
 def test_text_statistics_on_odd_texts(spark):
     # Made-up texts for the test: empty, symbols only, mixed case repeats, tabs and newlines.
-    df = spark.createDataFrame([("",), ("!!!",), ("Aa aa AA",), ("x\ty\nz 1",)], "text string")
-    rows = df.select(*documents.text_statistics(F.col("text"))).collect()
+    df = spark.createDataFrame([("",), ("!!!",), ("Aa aa AA",), ("x\ty\nz 1",), (None,), ("  two  words ",)], "text string")
+    rows = documents.with_text_statistics(df, "text").collect()
     assert tuple(rows[0]) == (0.0, 0.0, 0.0, 0.0)
     assert tuple(rows[1]) == (3.0, 1.0, 1.0, 1.0)
     assert rows[2]["words"] == 3.0 and rows[2]["distinct_ratio"] == pytest.approx(1 / 3)
     assert rows[3]["words"] == 4.0 and rows[3]["symbol_ratio"] == 0.0
+    assert tuple(rows[4]) == (0.0, 0.0, 0.0, 0.0)
+    assert rows[5]["words"] == 2.0 and rows[5]["distinct_ratio"] == 1.0
