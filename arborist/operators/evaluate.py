@@ -52,5 +52,10 @@ def correct_rows(df: DataFrame, label: str, prediction: str) -> DataFrame:
     return df.where(F.col(label) == F.col(prediction))
 
 
-def class_pairs(spark: SparkSession, classes: Sequence) -> list[tuple]:
-    return [(x, y) for x in classes for y in classes]
+def align_predictions(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Left outer equi-join of two models' predictions on a real key.
+
+    Prefer scoring both models on one table (``TreeModel.score`` with a
+    prefix); use this when the predictions were produced separately.
+    """
+    return left.join(right, [key] if isinstance(key, str) else list(key), "left")

@@ -540,6 +540,23 @@ def census_forest_expanded_scores(spark: SparkSession, folder: str) -> DataFrame
     return _expanded(spark, folder, FOREST)
 
 
+def census_mean_score_by_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean tree probability of >40K per value of each categorical feature, over the test records.
+
+    The data behind a per-category score chart: (field, value, n, mean_p_high).
+    """
+    fm = fitted(spark, folder, TREE)
+    scored = scored_test(spark, folder, TREE).withColumn("_p", class_probability("probability", fm.model.class_index(HIGH)))
+    long = profile.long_fields(scored, fm.model.spec.categorical, keep=["_p"])
+    return long.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"), F.avg("_p").alias("mean_p_high"))
+
+
+def census_forest_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every node of every forest tree: split, impurity, gain, bootstrap class counts and label."""
+    described, paths = fitted(spark, folder, FOREST).tree_tables(spark)
+    return explain.node_report(described, paths)
+
+
 def census_tree_importances(spark: SparkSession, folder: str) -> DataFrame:
     return explain.feature_importances(spark, fitted(spark, folder, TREE).model)
 

@@ -248,3 +248,32 @@ def test_cardinality_estimates_are_within_five_percent(spark, sf):
 def test_unknown_excluded_field_fails(spark, sf):
     with pytest.raises(ValueError):
         census.census_feature_slots(spark, sf, excluded=("no-such-field",))
+
+
+def test_unlabeled_record_with_integer_numbers(spark, sf):
+    # A made-up survey record with integer numbers and categories the training data never saw.
+    record = {"age": 50, "workclass": "Private", "fnlwgt": 220931, "education": "Bachelors", "education-num": 13,
+              "marital-status": "Married-civ-spouse", "occupation": "Prof-specialty", "relationship": "Not-in-family",
+              "race": "White", "sex": "Male", "capital-gain": 10, "capital-loss": 0, "hours-per-week": 43,
+              "native-country": "United-States"}
+    row = census.score_record(spark, sf, record).first()
+    assert row["predicted_label"] in census.LABELS and 0.0 <= row["p_high"] <= 1.0
+    assert sum(row["probability"]) == pytest.approx(1.0)
+
+
+def test_mean_score_by_value_covers_every_test_record(spark, sf, test_count):
+    rows = census.census_mean_score_by_value(spark, sf).collect()
+    for field in {r["field"] for r in rows}:
+        assert sum(r["n"] for r in rows if r["field"] == field) == test_count
+    assert all(0.0 <= r["mean_p_high"] <= 1.0 for r in rows)
+
+
+def test_forest_nodes_children_sum_to_parents(spark, sf):
+    nodes = census.census_forest_nodes(spark, sf).where("tree_id = 3").collect()
+    by_id = {n["node_id"]: n for n in nodes}
+    for n in nodes:
+        if not n["is_leaf"]:
+            kids = [k for k in nodes if k["parent_id"] == n["node_id"]]
+            assert len(kids) == 2
+            assert [a + b for a, b in zip(kids[0]["counts"], kids[1]["counts"])] == pytest.approx(n["counts"])
+    assert by_id[0]["depth"] == 0 and max(n["depth"] for n in nodes) <= 10

@@ -180,3 +180,8 @@ def test_persisted_node_format_is_pinned(spark, height_tree):
     nodes = explain.read_node_table(spark, path, is_forest=False).collect()
     leaves = [n for n in nodes if n["left_child"] is None]
     assert len(leaves) == 3 and all(n["gain"] is None and n["feature_index"] is None for n in leaves)
+
+
+def test_oversized_counterfactual_grid_is_refused(spark, height_tree, heights):
+    with pytest.raises(ValueError):
+        explain.counterfactual_scores(height_tree, heights, {"height": [str(i) for i in range(11)]}, "height", "table", max_grid=10)

@@ -75,3 +75,32 @@ def test_random_split_with_key_is_complete(spark):
     parts = split.random_split(df, [0.7, 0.2, 0.1], seed=3, key="key")
     assert sum(p.count() for p in parts) == 500
     assert len({r["key"] for p in parts for r in p.collect()}) == 500
+
+
+def test_headerless_csv_keeps_text_exactly(spark, tmp_path):
+    # Made-up survey-like lines for the test: leading spaces, a quote, a tab, a short line.
+    path = tmp_path / "extract.csv"
+    path.write_text('39, State-gov, "x, 40\n50,\tSelf, 83311\n7\n', encoding="utf-8")
+    from arborist.sources.csv import read_headerless_csv
+
+    rows = [tuple(r) for r in read_headerless_csv(spark, str(path), n_fields=3).collect()]
+    assert rows == [("39", " State-gov", ' "x'), ("50", "\tSelf", " 83311"), ("7", None, None)]
+
+
+def test_format_table_cleans_in_one_projection(spark):
+    from arborist.spec import FeatureSpec
+
+    raw = spark.createDataFrame([("39", " Private", " >40K."), (" ?", " n/a", " <=40K")], "_c0 string, _c1 string, _c2 string")
+    spec = FeatureSpec("label", categorical=("work",), continuous=("age",))
+    out = prepare.format_table(raw, ["age", "work", "label"], spec)
+    assert [tuple(r) for r in out.collect()] == [(39.0, "Private", ">40K"), (None, "n/a", "<=40K")]
+    assert out.schema["age"].dataType.simpleString() == "double"
+
+
+def test_align_predictions_keeps_unmatched_left_rows(spark):
+    from arborist.operators.evaluate import align_predictions
+
+    a = spark.createDataFrame([(1, 0.0), (2, 1.0)], "id int, forest double")
+    b = spark.createDataFrame([(1, 0.0)], "id int, surrogate double")
+    got = sorted(tuple(r) for r in align_predictions(a, b, "id").collect())
+    assert got == [(1, 0.0, 0.0), (2, 1.0, None)]
