@@ -232,3 +232,51 @@ REQUEST_VOLUME_HOURLY_SQL = r"""
 SELECT client, date_trunc('hour', requested_at) AS window_start, count(DISTINCT request_id) AS requests
 FROM census_requests GROUP BY ALL
 """
+
+# Model features: categorical (dictionary index, unseen or null -> k) then continuous.
+_MODEL_CATEGORICAL = ("workclass", "education", "marital-status", "occupation", "race", "sex", "native-country")
+_MODEL_CONTINUOUS = ("age", "capital-gain", "capital-loss", "hours-per-week")
+
+_DICTIONARIES = r"""
+, counts AS (SELECT field, value, count(*) AS n FROM long WHERE batch = 'train' GROUP BY ALL),
+dict AS (
+  SELECT field, value, row_number() OVER (PARTITION BY field ORDER BY n DESC, value) - 1 AS idx,
+    count(*) OVER (PARTITION BY field) AS k
+  FROM counts
+),
+sizes AS (SELECT DISTINCT field, k FROM dict)
+"""
+
+
+def _vector_sql(source: str, key: str, column_of, extra_select: str, extra_from: str) -> str:
+    joins, slots = [], []
+    for i, f in enumerate(_MODEL_CATEGORICAL):
+        joins.append(
+            f"LEFT JOIN dict d{i} ON d{i}.field = '{f}' AND d{i}.value = s.\"{column_of(f)}\" "
+            f"JOIN sizes k{i} ON k{i}.field = '{f}'"
+        )
+        slots.append(f"coalesce(d{i}.idx, k{i}.k)")
+    slots += [f's."{column_of(f)}"' for f in _MODEL_CONTINUOUS]
+    return (
+        f"SELECT s.{key}{extra_select}, CAST([{', '.join(slots)}] AS DOUBLE[]) AS features\n"
+        f"FROM {source} s {' '.join(joins)}{extra_from}"
+    )
+
+
+FEATURE_VECTORS_SQL = "WITH " + CLEAN_RECORDS_CTE + _CATEGORICAL_LONG + _DICTIONARIES + r"""
+, labels AS (
+  SELECT "label" AS value, row_number() OVER (ORDER BY count(*) DESC, "label") - 1 AS idx FROM train GROUP BY 1
+)
+SELECT line_id, batch, features, indexedLabel FROM (
+""" + _vector_sql(
+    "records", "line_id", lambda f: f,
+    ", s.batch, CAST(coalesce(l.idx, (SELECT count(*) FROM labels)) AS DOUBLE) AS indexedLabel",
+    " LEFT JOIN labels l ON l.value = s.\"label\"",
+) + "\n)"
+
+REQUEST_FEATURE_VECTORS_SQL = "WITH " + CLEAN_RECORDS_CTE + _CATEGORICAL_LONG + _DICTIONARIES + r"""
+, req AS (
+  SELECT DISTINCT * FROM census_requests
+  WHERE age IS NOT NULL AND capital_gain IS NOT NULL AND capital_loss IS NOT NULL AND hours_per_week IS NOT NULL
+)
+""" + _vector_sql("req", "request_id", lambda f: f.replace("-", "_"), "", "")

@@ -27,6 +27,8 @@ PAIRS = {
     "census_max_bins": (census.census_max_bins, census_sql.MAX_BINS_SQL),
     "census_feature_slots": (census.census_feature_slots, census_sql.FEATURE_SLOTS_SQL),
     "census_unseen_categories": (census.census_unseen_categories, census_sql.UNSEEN_CATEGORIES_SQL),
+    "census_feature_vectors": (census.census_feature_vectors, census_sql.FEATURE_VECTORS_SQL),
+    "census_request_feature_vectors": (census.census_request_feature_vectors, census_sql.REQUEST_FEATURE_VECTORS_SQL),
     "stream_census_class_counts": (census_stream.stream_census_class_counts, census_sql.STREAM_CLASS_COUNTS_SQL),
     "stream_request_volume_hourly": (census_stream.stream_request_volume_hourly, census_sql.REQUEST_VOLUME_HOURLY_SQL),
     "furniture_label_index": (furniture.furniture_label_index, furniture_sql.FURNITURE_LABEL_INDEX_SQL),
