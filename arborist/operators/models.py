@@ -61,6 +61,12 @@ class TreeModel:
         return feat.index_of(self.labels, label)
 
 
+def _fit_rows(train: DataFrame, spec: FeatureSpec, label_col: str) -> DataFrame:
+    """Only the columns a fit reads (features, label), spread over the cluster when under-split."""
+    needed = list(spec.features) + [c for c in (spec.label, label_col) if c and c in train.columns]
+    return spread(train.select(*dict.fromkeys(needed)))
+
+
 def fit_tree(
     train: DataFrame,
     spec: FeatureSpec,
@@ -78,7 +84,7 @@ def fit_tree(
     The training rows are persisted for the whole fit, so the dictionary fits
     and the tree's passes read them once instead of recomputing their lineage.
     """
-    train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    train = _fit_rows(train, spec, label_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stages = stages or feat.featurizer(spec, train, handle_invalid)
         labels = labels or feat.label_values(stages)
@@ -117,7 +123,7 @@ def fit_forest(
     The same seed gives a different forest under a different partitioning of
     the input, so forest outputs are reproducible per input layout only.
     """
-    train = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    train = _fit_rows(train, spec, "indexedLabel").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stages = feat.featurizer(spec, train, handle_invalid)
         labels = feat.label_values(stages)
