@@ -103,12 +103,24 @@ def sum_squared_error(df: DataFrame, x: str, y, name: str = "sse") -> DataFrame:
     return df.agg(F.sum(d * d).alias(name))
 
 
-def approx_distinct(df: DataFrame, fields: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """(field, approx_distinct): HyperLogLog++ estimates of distinct non-null values per field.
+def approx_distinct(df: DataFrame, fields: Sequence[str], lg_config_k: int = 14) -> DataFrame:
+    """(field, approx_distinct): HyperLogLog sketch estimates of distinct non-null values per field.
 
-    One pass and a fixed-size sketch per field and task, whatever the data size.
+    One pass; each task keeps one fixed-size, mergeable sketch per field
+    (2^lg_config_k buckets, about 0.8% relative error at 14), so the shuffle
+    carries sketches, never values. Numbers enter the sketch as text, with
+    -0.0 folded into 0.0, so equal numbers count once.
     """
-    aggs = [F.approx_count_distinct(F.col(f), rsd).alias(f"_{i}") for i, f in enumerate(fields)]
+    def as_key(f):
+        dtype = df.schema[f].dataType.simpleString()
+        col = F.col(f)
+        if dtype in ("double", "float"):
+            col = (col + F.lit(0.0)).cast("string")
+        elif dtype not in ("string", "int", "bigint", "binary"):
+            col = col.cast("string")
+        return col
+
+    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(as_key(f), lg_config_k)).alias(f"_{i}") for i, f in enumerate(fields)]
     wide = df.agg(*aggs)
     items = [F.struct(F.lit(f).alias("field"), F.col(f"_{i}").alias("approx_distinct")) for i, f in enumerate(fields)]
     return wide.select(F.explode(F.array(*items)).alias("_r")).select("_r.field", "_r.approx_distinct")

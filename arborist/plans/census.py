@@ -267,10 +267,10 @@ def census_train_test_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def census_cardinality_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct cleaned values of every field over both extracts (HyperLogLog++)."""
+    """Estimated distinct cleaned values of every field over both extracts (HyperLogLog sketches)."""
     book = read_codebook(spark, folder)
     recs = census_records(spark, folder)
-    return profile.approx_distinct(recs, list(book.names), rsd=0.01)
+    return profile.approx_distinct(recs, list(book.names))
 
 
 def census_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
