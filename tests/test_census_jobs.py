@@ -277,3 +277,52 @@ def test_forest_nodes_children_sum_to_parents(spark, sf):
             assert len(kids) == 2
             assert [a + b for a, b in zip(kids[0]["counts"], kids[1]["counts"])] == pytest.approx(n["counts"])
     assert by_id[0]["depth"] == 0 and max(n["depth"] for n in nodes) <= 10
+
+
+def _requests_in_two_files(spark, folder, work):
+    """Requests split at the median arrival time into two files; the second also
+    re-delivers (as client retries) forty requests of the first."""
+    reqs = spark.read.parquet(os.path.join(folder, "census_requests.parquet")).dropDuplicates(["request_id"])
+    ordered = reqs.withColumn("_t", F.col("received_at").cast("long"))
+    median = ordered.approxQuantile("_t", [0.5], 0.0)[0]
+    first = ordered.where(F.col("_t") <= median).drop("_t")
+    second = ordered.where(F.col("_t") > median).drop("_t")
+    retries = first.orderBy(F.col("received_at").desc(), "request_id").limit(40)
+    source = os.path.join(work, "source")
+    first.coalesce(1).write.parquet(os.path.join(source, "part1"))
+    second.unionByName(retries).coalesce(1).write.parquet(os.path.join(source, "part2"))
+    return os.path.join(source, "*", "*.parquet"), reqs
+
+
+def test_request_stream_in_two_micro_batches_scores_each_request_once(spark, tiny):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    try:
+        source, reqs = _requests_in_two_files(spark, tiny, work)
+        fm = census.fitted(spark, tiny, census.TREE)
+        out = os.path.join(work, "out")
+        census_stream._run(census_stream.start_request_scoring(spark, source, fm.model, fm.book, out, max_files=1))
+        got = census_stream.read_predictions(spark, out)
+        assert got.count() == got.select("request_id").distinct().count()
+        batch = census.census_requests_scoring(spark, tiny)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+        rejected = spark.read.parquet(os.path.join(out, "rejected"))
+        assert got.count() + rejected.select("request_id").distinct().count() == reqs.count()
+    finally:
+        shutil.rmtree(work)
+
+
+def test_hourly_stream_in_two_micro_batches_counts_retries_once(spark, tiny):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    try:
+        source, reqs = _requests_in_two_files(spark, tiny, work)
+        out = os.path.join(work, "out")
+        census_stream._run(census_stream.start_hourly_volume(spark, source, out, max_files=1))
+        got = {(r["client"], r["window_start"]): r["requests"] for r in census_stream.read_hourly_volume(spark, out).collect()}
+        want = {
+            (r["client"], r["window_start"]): r["n"]
+            for r in reqs.groupBy("client", F.date_trunc("hour", "requested_at").alias("window_start"))
+            .agg(F.count_distinct("request_id").alias("n")).collect()
+        }
+        assert got == want
+    finally:
+        shutil.rmtree(work)
