@@ -259,14 +259,14 @@ def partial_dependence(counterfactual: DataFrame, score: str = "p_high") -> Data
     )
 
 
-def fidelity(df: DataFrame, reference: str, imitation: str) -> DataFrame:
-    """Agreement and R^2 of an imitating model's class index against a reference's, in one aggregate.
+def fidelity(df: DataFrame, target: str, imitation: str) -> DataFrame:
+    """Agreement and R^2 of an imitating model's class index against its target model's, in one aggregate.
 
     r2 = 1 - SSE/SST with SST = sum (f - mean f)^2; r2_surrogate_centered uses
     sum (s - mean f)^2 instead. All sums come from one pass; a zero
     denominator gives null.
     """
-    f = F.col(reference).cast("double")
+    f = F.col(target).cast("double")
     s = F.col(imitation).cast("double")
     agg = df.agg(
         F.count(F.lit(1)).alias("n"),

@@ -132,7 +132,7 @@ def test_accuracy_is_null_on_empty_input(spark):
     assert row["correct"] == 1 and row["accuracy"] == 0.5 and row["test_error"] == 0.5
 
 
-def test_fidelity_is_null_when_the_reference_is_constant(spark):
+def test_fidelity_is_null_when_the_target_is_constant(spark):
     const = spark.createDataFrame([(1.0, 1.0), (1.0, 0.0)], "f double, s double")
     row = explain.fidelity(const, "f", "s").first()
     assert row["agreement"] == 0.5 and row["r2"] is None
