@@ -280,3 +280,14 @@ REQUEST_FEATURE_VECTORS_SQL = "WITH " + CLEAN_RECORDS_CTE + _CATEGORICAL_LONG +
   WHERE age IS NOT NULL AND capital_gain IS NOT NULL AND capital_loss IS NOT NULL AND hours_per_week IS NOT NULL
 )
 """ + _vector_sql("req", "request_id", lambda f: f.replace("-", "_"), "", "")
+
+REQUESTS_REJECTED_SQL = r"""
+WITH req AS (SELECT DISTINCT * FROM census_requests)
+SELECT request_id, client,
+  CASE WHEN age IS NULL THEN 'missing age'
+       WHEN capital_gain IS NULL THEN 'missing capital-gain'
+       WHEN capital_loss IS NULL THEN 'missing capital-loss'
+       ELSE 'missing hours-per-week' END AS reason
+FROM req
+WHERE age IS NULL OR capital_gain IS NULL OR capital_loss IS NULL OR hours_per_week IS NULL
+"""

@@ -54,3 +54,14 @@ def test_label_need_not_be_the_last_column(spark):
     df = spark.createDataFrame([("table", 30.0)], ["shape", "height"])
     assert df.select(*spec.features, spec.label).columns == ["height", "shape"]
     assert F.col(spec.label) is not None
+
+
+def test_command_line_runner_writes_a_job_result(spark, tiny, tmp_path):
+    from arborist.__main__ import main, resolve
+    from arborist.plans import order_risk
+
+    assert resolve("order_risk.order_risk_split_counts") is order_risk.order_risk_split_counts
+    out = str(tmp_path / "counts")
+    main(["order_risk.order_risk_split_counts", tiny, out])
+    rows = {r["split"]: r["rows"] for r in spark.read.parquet(out).collect()}
+    assert rows == {"train": 1177, "test": 323}

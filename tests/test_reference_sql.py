@@ -29,6 +29,7 @@ PAIRS = {
     "census_unseen_categories": (census.census_unseen_categories, census_sql.UNSEEN_CATEGORIES_SQL),
     "census_feature_vectors": (census.census_feature_vectors, census_sql.FEATURE_VECTORS_SQL),
     "census_request_feature_vectors": (census.census_request_feature_vectors, census_sql.REQUEST_FEATURE_VECTORS_SQL),
+    "census_requests_rejected": (census.census_requests_rejected, census_sql.REQUESTS_REJECTED_SQL),
     "stream_census_class_counts": (census_stream.stream_census_class_counts, census_sql.STREAM_CLASS_COUNTS_SQL),
     "stream_request_volume_hourly": (census_stream.stream_request_volume_hourly, census_sql.REQUEST_VOLUME_HOURLY_SQL),
     "furniture_label_index": (furniture.furniture_label_index, furniture_sql.FURNITURE_LABEL_INDEX_SQL),
