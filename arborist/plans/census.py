@@ -117,6 +117,15 @@ def clean_fields(book: Codebook) -> list[Column]:
     return out
 
 
+def unknown_mask(book: Codebook) -> Column:
+    """Bit i is set when field i's text, leading spaces removed, is exactly '?'."""
+    mask = F.lit(0)
+    for i in range(len(book.names)):
+        flag = F.coalesce(F.ltrim(F.col(f"_c{i}")) == "?", F.lit(False))
+        mask = mask + F.when(flag, F.lit(1 << i)).otherwise(F.lit(0))
+    return mask
+
+
 def clean_records(parsed: DataFrame, book: Codebook) -> DataFrame:
     """Every parsed line with cleaned fields, a validity flag and the first reason it fails.
 
@@ -125,7 +134,7 @@ def clean_records(parsed: DataFrame, book: Codebook) -> DataFrame:
     'field_count', else 'bad_number', else 'bad_label'.
     """
     kept = [c for c in parsed.columns if not c.startswith("_c")]
-    named = parsed.select(*kept, *clean_fields(book))
+    named = parsed.select(*kept, *clean_fields(book), unknown_mask(book).alias("unknown_mask"))
     numbers_ok = F.lit(True)
     for c in book.continuous:
         numbers_ok = numbers_ok & F.col(c).isNotNull()
@@ -215,29 +224,21 @@ def census_class_balance(spark: SparkSession, folder: str) -> DataFrame:
 def census_data_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per extract and field: rows, nulls after cleaning, '?' markers and distinct cleaned values.
 
-    Each line's cleaned values and '?' flags are derived as plain columns,
-    copies are dropped with a hash distinct, and only then is the line turned
-    into one row per field before the grouped counts.
+    Read from the cleaned-record table (one row per non-blank line_id), whose
+    ``unknown_mask`` keeps which fields were written as '?'; each record turns
+    into one row per field directly before the grouped counts.
     """
     book = read_codebook(spark, folder)
-    parsed = parse_lines(_table(spark, folder, "census_lines"))
-    cols = []
+    recs = census_records(spark, folder)
+    items = []
     for i, (name, kind) in enumerate(zip(book.names, book.kinds)):
-        text = F.ltrim(F.col(f"_c{i}"))
+        value = F.col(name)
         if kind == "continuous":
             # -0.0 and 0.0 are one number; adding 0.0 folds them before the text form is taken.
-            cleaned = (text.try_cast("double") + F.lit(0.0)).cast("string")
-        elif kind == "label":
-            cleaned = F.regexp_replace(text, r"\.", "")
-        else:
-            cleaned = text
-        cols += [F.coalesce(text == "?", F.lit(False)).alias(f"u{i}"), cleaned.alias(f"v{i}")]
-    per_line = parsed.select("line_id", "batch", *cols).distinct()
-    items = [
-        F.struct(F.lit(name).alias("field"), F.col(f"u{i}").alias("unknown"), F.col(f"v{i}").alias("value"))
-        for i, name in enumerate(book.names)
-    ]
-    long = per_line.select("batch", F.explode(F.array(*items)).alias("_f")).select("batch", "_f.*")
+            value = (value + F.lit(0.0)).cast("string")
+        unknown = F.shiftright(F.col("unknown_mask"), i).bitwiseAND(1) == 1
+        items.append(F.struct(F.lit(name).alias("field"), unknown.alias("unknown"), value.alias("value")))
+    long = recs.select("batch", F.explode(F.array(*items)).alias("_f")).select("batch", "_f.*")
     return long.groupBy("batch", "field").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("value").isNull().cast("long")).alias("nulls"),
