@@ -8,13 +8,14 @@ whole-stage code generation with no Python in the path.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arborist.operators import features as feat
@@ -60,6 +61,26 @@ class TreeModel:
     def class_index(self, label: str) -> int | None:
         return feat.index_of(self.labels, label)
 
+    def save(self, path: str) -> None:
+        """Write the feature stages, the classifier and the spec under ``path`` (shared storage)."""
+        PipelineModel(list(self.stages.stages) + [self.classifier]).write().save(f"{path}/pipeline")
+        meta = {
+            "label": self.spec.label,
+            "categorical": list(self.spec.categorical),
+            "continuous": list(self.spec.continuous),
+            "labels": list(self.labels),
+        }
+        spark = SparkSession.getActiveSession()
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(f"{path}/meta")
+
+
+def load_tree_model(spark: SparkSession, path: str) -> TreeModel:
+    """A model written by ``TreeModel.save``."""
+    pipeline = PipelineModel.load(f"{path}/pipeline")
+    meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+    spec = FeatureSpec(meta["label"], tuple(meta["categorical"]), tuple(meta["continuous"]))
+    return TreeModel(spec, PipelineModel(pipeline.stages[:-1]), pipeline.stages[-1], list(meta["labels"]))
+
 
 def _fit_rows(train: DataFrame, spec: FeatureSpec, label_col: str) -> DataFrame:
     """Only the columns a fit reads (features, label), spread over the cluster when under-split."""

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from arborist.operators import evaluate, explain, profile
 from arborist.operators import features as feat
-from arborist.operators.models import TreeModel, class_probability, expand_scores, fit_forest, fit_tree
+from arborist.operators.models import TreeModel, class_probability, expand_scores, fit_forest, fit_tree, load_tree_model
 from arborist.operators.prepare import one_row_per_key, spread
 from arborist.session import fresh_path
 from arborist.sources.csv import piece_count, split_delimited
@@ -789,17 +789,34 @@ def census_requests_rejected(spark: SparkSession, folder: str) -> DataFrame:
     return reqs.where(~scorable(reqs, fm.model.spec)).select("request_id", "client", rejection_reason(fm.model.spec).alias("reason"))
 
 
-def census_requests_scoring_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def census_requests_scoring_job(spark: SparkSession, folder: str, out: str | None = None,
+                                model_path: str | None = None) -> DataFrame:
     """Score requests with the census tree; write predictions and rejected requests under ``out``.
 
-    Returns the predictions table read back from where it was written.
+    With ``model_path`` the saved model is loaded; otherwise the tree is
+    fitted on the valid train records and saved under ``out/model`` first, so
+    the written outputs always name the model that produced them. Returns the
+    predictions table read back from where it was written.
     """
     out = out or fresh_path(spark, "requests-scoring")
-    census_requests_scoring(spark, folder).write.mode("overwrite").parquet(f"{out}/predictions")
-    census_requests_rejected(spark, folder).write.mode("overwrite").parquet(f"{out}/rejected")
+    model = load_or_fit_tree(spark, folder, model_path, f"{out}/model")
+    reqs = request_records(_requests(spark, folder), read_codebook(spark, folder))
+    ok = scorable(reqs, model.spec)
+    score_requests(model, reqs.where(ok)).write.mode("overwrite").parquet(f"{out}/predictions")
+    reqs.where(~ok).select("request_id", "client", rejection_reason(model.spec).alias("reason")).write.mode(
+        "overwrite"
+    ).parquet(f"{out}/rejected")
     return spark.read.parquet(f"{out}/predictions")
 
 
+def load_or_fit_tree(spark: SparkSession, folder: str, model_path: str | None, save_to: str) -> TreeModel:
+    """The saved census tree at ``model_path``, or the fitted one saved to ``save_to`` and loaded back."""
+    if model_path:
+        return load_tree_model(spark, model_path)
+    fitted(spark, folder, TREE).model.save(save_to)
+    return load_tree_model(spark, save_to)
+
+
 def score_record(spark: SparkSession, folder: str, record: dict, settings=NOTEBOOK_TREE) -> DataFrame:
     """Score one unlabeled record given as field -> value; integer numbers are accepted."""
     fm = fitted(spark, folder, settings)

@@ -116,11 +116,14 @@ def read_predictions(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/predictions").drop(BATCH_COLUMN)
 
 
-def stream_census_requests_scoring(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Fit (or reuse) the census tree, stream the requests through it and return the predictions."""
+def stream_census_requests_scoring(spark: SparkSession, folder: str, out: str | None = None,
+                                   model_path: str | None = None) -> DataFrame:
+    """Load the saved census tree once (fitting and saving it when no path is given),
+    stream the requests through it and return the predictions."""
     out = out or fresh_path(spark, "stream-scoring")
-    fm = census.fitted(spark, folder, census.TREE)
-    _run(start_request_scoring(spark, f"{folder}/census_request[s].parquet", fm.model, fm.book, out))
+    model = census.load_or_fit_tree(spark, folder, model_path, f"{out}/model")
+    book = census.read_codebook(spark, folder)
+    _run(start_request_scoring(spark, f"{folder}/census_request[s].parquet", model, book, out))
     return read_predictions(spark, out)
 
 

@@ -185,3 +185,16 @@ def test_persisted_node_format_is_pinned(spark, height_tree):
 def test_oversized_counterfactual_grid_is_refused(spark, height_tree, heights):
     with pytest.raises(ValueError):
         explain.counterfactual_scores(height_tree, heights, {"height": [str(i) for i in range(11)]}, "height", "table", max_grid=10)
+
+
+def test_saved_model_scores_like_the_fitted_one(spark, height_tree, heights):
+    from arborist.operators.models import load_tree_model
+    from arborist.session import fresh_path
+
+    path = fresh_path(spark, "model")
+    height_tree.save(path)
+    loaded = load_tree_model(spark, path)
+    assert loaded.spec == height_tree.spec and loaded.labels == height_tree.labels
+    a = sorted((r["height"], r["predicted_label"]) for r in height_tree.score(heights).collect())
+    b = sorted((r["height"], r["predicted_label"]) for r in loaded.score(heights).collect())
+    assert a == b
