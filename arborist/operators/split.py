@@ -44,6 +44,17 @@ def stratified_split(
     return df.withColumn(column, F.when(unit_hash(key, seed) < frac, "train").otherwise("test"))
 
 
+def stratified_sample(df: DataFrame, key: str, stratum: str, fractions: Mapping, seed: int = 100) -> DataFrame:
+    """The sampled rows alone: each class kept with its fraction (by hash of the key), unlisted classes dropped.
+
+    Sizes are not exact; each row is kept independently of the others.
+    """
+    frac = F.lit(0.0)
+    for value, f in fractions.items():
+        frac = F.when(F.col(stratum) == F.lit(value), F.lit(float(f))).otherwise(frac)
+    return df.where(unit_hash(key, seed) < frac)
+
+
 def random_split(df: DataFrame, weights: Sequence[float], seed: int, key: str | None = None) -> list[DataFrame]:
     """Split by weights. With a key the split is reproducible by hash; without one
     it falls back to ``randomSplit``, which depends on partitioning."""

@@ -496,6 +496,18 @@ def _misclassified(spark, folder, settings) -> DataFrame:
     )
 
 
+def census_forest_confident_errors(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The k misclassified test records the forest was most sure about (top-k error analysis).
+
+    Ordered by confidence in the wrong label, |p_high - 0.5|, then line_id;
+    a sort with a limit plans as a per-task top-k, so only k rows per task
+    reach the final merge.
+    """
+    wrong = _misclassified(spark, folder, FOREST)
+    confidence = F.abs(F.col("p_high") - F.lit(0.5))
+    return wrong.select("*", confidence.alias("confidence")).orderBy(F.col("confidence").desc(), "line_id").limit(k)
+
+
 def census_error_by_value(spark: SparkSession, folder: str) -> DataFrame:
     """Test error of the census tree per value of each categorical feature."""
     fm = fitted(spark, folder, TREE)

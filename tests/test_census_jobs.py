@@ -326,3 +326,12 @@ def test_hourly_stream_in_two_micro_batches_counts_retries_once(spark, tiny):
         assert got == want
     finally:
         shutil.rmtree(work)
+
+
+def test_confident_errors_are_the_most_confident_misclassifications(spark, sf):
+    top = census.census_forest_confident_errors(spark, sf).collect()
+    wrong = census.census_forest_misclassified(spark, sf).collect()
+    assert len(top) == min(20, len(wrong))
+    assert all(r["label"] != r["predicted_label"] for r in top)
+    cutoff = min(r["confidence"] for r in top)
+    assert sum(abs(r["p_high"] - 0.5) > cutoff + 1e-12 for r in wrong) <= len(top)

@@ -104,3 +104,12 @@ def test_align_predictions_keeps_unmatched_left_rows(spark):
     b = spark.createDataFrame([(1, 0.0)], "id int, surrogate double")
     got = sorted(tuple(r) for r in align_predictions(a, b, "id").collect())
     assert got == [(1, 0.0, 0.0), (2, 1.0, None)]
+
+
+def test_stratified_sample_is_the_train_side(spark):
+    rows = [(i, "a" if i % 4 else "b") for i in range(400)] + [(999, "c")]
+    df = spark.createDataFrame(rows, "id int, cls string")
+    sample = split.stratified_sample(df, "id", "cls", {"a": 0.5, "b": 0.25}, seed=100)
+    train = split.stratified_split(df, "id", "cls", {"a": 0.5, "b": 0.25}, seed=100).where("split = 'train'")
+    assert sorted(r["id"] for r in sample.collect()) == sorted(r["id"] for r in train.collect())
+    assert sample.where("cls = 'c'").count() == 0
