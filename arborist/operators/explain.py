@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,10 +69,33 @@ def tree_tables(
     )
     described.write.parquet(f"{path}/described")
     described = spark.read.parquet(f"{path}/described")
-    node_paths(described).write.parquet(f"{path}/paths")
+    with _recursion_rows(spark, _node_count(model)):
+        node_paths(described).write.parquet(f"{path}/paths")
     return described, spark.read.parquet(f"{path}/paths")
 
 
+def _node_count(model: TreeModel) -> int:
+    clf = model.classifier
+    return int(clf.totalNumNodes) if model.is_forest else int(clf.numNodes)
+
+
+@contextmanager
+def _recursion_rows(spark: SparkSession, rows: int):
+    """Let a recursive query produce ``rows`` rows (one per node) while it runs,
+    when that exceeds the session's cap; the setting is restored afterwards."""
+    key = "spark.sql.cteRecursionRowLimit"
+    current = spark.conf.get(key, None)
+    needed = rows + 1  # the cap must exceed the row count for the query to finish
+    raise_cap = current is not None and 0 <= int(current) < needed
+    if raise_cap:
+        spark.conf.set(key, str(needed))
+    try:
+        yield
+    finally:
+        if raise_cap:
+            spark.conf.set(key, current)
+
+
 def read_node_table(spark: SparkSession, path: str, is_forest: bool) -> DataFrame:
     data = spark.read.parquet(f"{path}/data")
     if is_forest:

@@ -198,3 +198,18 @@ def test_saved_model_scores_like_the_fitted_one(spark, height_tree, heights):
     a = sorted((r["height"], r["predicted_label"]) for r in height_tree.score(heights).collect())
     b = sorted((r["height"], r["predicted_label"]) for r in loaded.score(heights).collect())
     assert a == b
+
+
+def test_paths_of_a_model_larger_than_the_recursion_cap(spark, heights):
+    from arborist.operators.models import fit_forest
+
+    forest = fit_forest(heights, HEIGHT_SPEC, num_trees=4, max_depth=3, seed=3)
+    key = "spark.sql.cteRecursionRowLimit"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    try:
+        described, paths = explain.tree_tables(spark, forest)
+        assert paths.count() == described.count() == forest.classifier.totalNumNodes
+        assert spark.conf.get(key) == "2"
+    finally:
+        spark.conf.set(key, before)
