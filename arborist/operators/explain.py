@@ -283,13 +283,14 @@ def partial_dependence(counterfactual: DataFrame, score: str = "p_high") -> Data
     )
 
 
-def fidelity(df: DataFrame, target: str, imitation: str) -> DataFrame:
+def fidelity(df: DataFrame, target: str, imitation: str, extra: Mapping | None = None) -> DataFrame:
     """Agreement and R^2 of an imitating model's class index against its target model's, in one aggregate.
 
     r2 = 1 - SSE/SST with SST = sum (f - mean f)^2; r2_surrogate_centered uses
     sum (s - mean f)^2 instead. All sums come from one pass; a zero
-    denominator gives null.
+    denominator gives null. ``extra`` adds named aggregates to the same pass.
     """
+    extra = dict(extra or {})
     f = F.col(target).cast("double")
     s = F.col(imitation).cast("double")
     agg = df.agg(
@@ -300,6 +301,7 @@ def fidelity(df: DataFrame, target: str, imitation: str) -> DataFrame:
         F.sum(s).alias("ss"),
         F.sum(s * s).alias("sss"),
         F.sum((s - f) * (s - f)).alias("sse"),
+        *[agg.alias(name) for name, agg in extra.items()],
     )
     mean_f = F.try_divide(F.col("sf"), F.col("n"))
     sst = F.col("sff") - F.col("n") * mean_f * mean_f
@@ -309,4 +311,5 @@ def fidelity(df: DataFrame, target: str, imitation: str) -> DataFrame:
         (F.lit(1.0) - F.try_divide(F.col("sse"), F.when(sst != 0, sst))).alias("r2"),
         (F.lit(1.0) - F.try_divide(F.col("sse"), F.when(ss_centered != 0, ss_centered))).alias("r2_surrogate_centered"),
         "n",
+        *extra.keys(),
     )

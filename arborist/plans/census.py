@@ -710,9 +710,9 @@ def census_surrogate_job(spark: SparkSession, folder: str) -> DataFrame:
     for i, v in enumerate(forest.labels):
         label_idx = label_idx.when(F.col("label") == F.lit(v), float(i))
     with_truth = scores.withColumn("_truth", label_idx)
-    fid = explain.fidelity(with_truth, "forest_prediction", "surrogate_prediction")
-    acc = with_truth.agg(F.avg((F.col("_truth") == F.col("forest_prediction")).cast("double")).alias("forest_accuracy"))
-    return acc.crossJoin(fid).select("forest_accuracy", "agreement", "r2", "r2_surrogate_centered")
+    accuracy = F.avg((F.col("_truth") == F.col("forest_prediction")).cast("double"))
+    fid = explain.fidelity(with_truth, "forest_prediction", "surrogate_prediction", extra={"forest_accuracy": accuracy})
+    return fid.select("forest_accuracy", "agreement", "r2", "r2_surrogate_centered")
 
 
 def census_surrogate_confusion(spark: SparkSession, folder: str) -> DataFrame:

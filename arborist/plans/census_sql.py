@@ -86,23 +86,35 @@ STREAM_CLASS_COUNTS_SQL = "WITH " + CLEAN_RECORDS_CTE + r"""
 SELECT batch, "label" AS label, count(*) AS n FROM records GROUP BY ALL
 """
 
+# The survey fields by position in a line, with their kind (the codebook).
+_FIELDS = (
+    (1, "age", "continuous"), (2, "workclass", "categorical"), (3, "fnlwgt", "continuous"),
+    (4, "education", "categorical"), (5, "education-num", "continuous"), (6, "marital-status", "categorical"),
+    (7, "occupation", "categorical"), (8, "relationship", "categorical"), (9, "race", "categorical"),
+    (10, "sex", "categorical"), (11, "capital-gain", "continuous"), (12, "capital-loss", "continuous"),
+    (13, "hours-per-week", "continuous"), (14, "native-country", "categorical"), (15, "label", "label"),
+)
+
+
+def _field_struct(pos: int, name: str, kind: str) -> str:
+    text = f"ltrim(p[{pos}], ' ')"
+    if kind == "continuous":
+        value = f"CAST(TRY_CAST({text} AS DOUBLE) + 0.0 AS VARCHAR)"
+    elif kind == "label":
+        value = f"replace({text}, '.', '')"
+    else:
+        value = text
+    return f"{{'field': '{name}', 'text': {text}, 'value': {value}}}"
+
+
 DATA_QUALITY_SQL = r"""
 WITH once AS (
   SELECT DISTINCT line_id, batch, line FROM census_lines WHERE trim(line, ' ') <> ''
 ), parsed AS (SELECT batch, string_split(line, ',') AS p FROM once),
-f AS (SELECT * FROM (VALUES
-  (1, 'age', 'continuous'), (2, 'workclass', 'categorical'), (3, 'fnlwgt', 'continuous'),
-  (4, 'education', 'categorical'), (5, 'education-num', 'continuous'), (6, 'marital-status', 'categorical'),
-  (7, 'occupation', 'categorical'), (8, 'relationship', 'categorical'), (9, 'race', 'categorical'),
-  (10, 'sex', 'categorical'), (11, 'capital-gain', 'continuous'), (12, 'capital-loss', 'continuous'),
-  (13, 'hours-per-week', 'continuous'), (14, 'native-country', 'categorical'), (15, 'label', 'label')
-) AS t(pos, field, kind)),
 long AS (
-  SELECT batch, field, ltrim(p[pos], ' ') AS text,
-    CASE WHEN kind = 'continuous' THEN CAST(TRY_CAST(ltrim(p[pos], ' ') AS DOUBLE) + 0.0 AS VARCHAR)
-         WHEN kind = 'label' THEN replace(ltrim(p[pos], ' '), '.', '')
-         ELSE ltrim(p[pos], ' ') END AS value
-  FROM parsed CROSS JOIN f
+  SELECT batch, f.field, f.text, f.value FROM (
+    SELECT batch, unnest([""" + ", ".join(_field_struct(*f) for f in _FIELDS) + r"""]) AS f FROM parsed
+  )
 )
 SELECT batch, field, count(*) AS n,
   sum(CASE WHEN value IS NULL THEN 1 ELSE 0 END)::BIGINT AS nulls,
