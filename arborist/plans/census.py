@@ -17,6 +17,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -537,6 +539,43 @@ def census_tree_forest_agreement(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def census_tree_depth_sweep(spark: SparkSession, folder: str, depths: Sequence[int] = tuple(range(1, 11))) -> DataFrame:
+    """Test error of the census tree at each maximum depth, to choose the depth the jobs use.
+
+    The dictionaries are fitted once; one persisted training input feeds a
+    multi-model fit (one tree per depth), and all trees score the test records
+    in a single projection followed by one aggregate.
+    Output: max_depth, nodes, test_records, correct, accuracy, test_error.
+    """
+    book = read_codebook(spark, folder)
+    spec = book.spec()
+    train = _train(spark, folder)
+    stages = feat.featurizer(spec, train)
+    bins = feat.bins_needed(feat.category_labels(stages), 42)
+    data = spread(stages.transform(train).select("features", "indexedLabel")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tree = DecisionTreeClassifier(labelCol="indexedLabel", featuresCol="features", maxBins=bins, seed=1)
+        fitted_models = dict(tree.fitMultiple(data, [{tree.maxDepth: d} for d in depths]))
+    finally:
+        data.unpersist()
+    scored = feat.relax_label_indexer(stages).transform(_test(spark, folder)).select("features", "indexedLabel")
+    for i, d in enumerate(depths):
+        m = fitted_models[i]
+        m.setPredictionCol(f"_p{d}").setRawPredictionCol(f"_r{d}").setProbabilityCol(f"_q{d}")
+        scored = m.transform(scored).drop(f"_r{d}", f"_q{d}")
+    sums = scored.agg(
+        F.count(F.lit(1)).alias("test_records"),
+        *[F.coalesce(F.sum((F.col(f"_p{d}") == F.col("indexedLabel")).cast("long")), F.lit(0)).alias(f"_c{d}") for d in depths],
+    )
+    rows = [
+        F.struct(F.lit(d).alias("max_depth"), F.lit(int(fitted_models[i].numNodes)).alias("nodes"), F.col(f"_c{d}").alias("correct"))
+        for i, d in enumerate(depths)
+    ]
+    long = sums.select("test_records", F.explode(F.array(*rows)).alias("_d")).select("_d.max_depth", "_d.nodes", "test_records", "_d.correct")
+    acc = F.try_divide(F.col("correct").cast("double"), F.col("test_records"))
+    return long.select("max_depth", "nodes", "test_records", "correct", acc.alias("accuracy"), (F.lit(1.0) - acc).alias("test_error"))
+
+
 def _expanded(spark, folder, settings) -> DataFrame:
     fm = fitted(spark, folder, settings)
     scored = expand_scores(scored_test(spark, folder, settings), len(fm.model.labels))

@@ -335,3 +335,12 @@ def test_confident_errors_are_the_most_confident_misclassifications(spark, sf):
     assert all(r["label"] != r["predicted_label"] for r in top)
     cutoff = min(r["confidence"] for r in top)
     assert sum(abs(r["p_high"] - 0.5) > cutoff + 1e-12 for r in wrong) <= len(top)
+
+
+def test_depth_sweep(spark, sf, test_count):
+    rows = sorted(census.census_tree_depth_sweep(spark, sf).collect(), key=lambda r: r["max_depth"])
+    assert [r["max_depth"] for r in rows] == list(range(1, 11))
+    assert all(r["test_records"] == test_count and 0.0 <= r["accuracy"] <= 1.0 for r in rows)
+    assert all(r["accuracy"] == pytest.approx(r["correct"] / test_count) for r in rows)
+    assert all(a["nodes"] <= b["nodes"] for a, b in zip(rows, rows[1:]))
+    assert rows[4]["accuracy"] >= 0.76
