@@ -344,3 +344,18 @@ def test_depth_sweep(spark, sf, test_count):
     assert all(r["accuracy"] == pytest.approx(r["correct"] / test_count) for r in rows)
     assert all(a["nodes"] <= b["nodes"] for a, b in zip(rows, rows[1:]))
     assert rows[4]["accuracy"] >= 0.76
+
+
+def test_jobs_write_every_report(spark, tiny, tmp_path):
+    out = str(tmp_path / "tree")
+    census.census_tree_job(spark, tiny, out=out)
+    for report in ("accuracy", "confusion", "importances", "rules", "misclassified", "categories",
+                   "partial_dependence", "predictions"):
+        assert spark.read.parquet(os.path.join(out, report)).count() > 0, report
+    acc = spark.read.parquet(os.path.join(out, "accuracy")).first()
+    assert acc["test_records"] == spark.read.parquet(os.path.join(out, "predictions")).count()
+    nb = str(tmp_path / "notebook")
+    census.census_tree_notebook_job(spark, tiny, out=nb)
+    record = spark.read.parquet(os.path.join(nb, "new_record")).first()
+    assert record["predicted_label"] in census.LABELS
+    assert spark.read.parquet(os.path.join(nb, "age_counts")).count() > 0
