@@ -14,11 +14,12 @@ one model share one fit.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -576,6 +577,50 @@ def census_tree_depth_sweep(spark: SparkSession, folder: str, depths: Sequence[i
     return long.select("max_depth", "nodes", "test_records", "correct", acc.alias("accuracy"), (F.lit(1.0) - acc).alias("test_error"))
 
 
+def census_forest_size_sweep(spark: SparkSession, folder: str, sizes: Sequence[int] = (10, 20, 50, 100)) -> DataFrame:
+    """Test error and fit time of census forests (depth 10, 100+ bins) of several sizes.
+
+    The dictionaries are fitted once and one persisted training input feeds
+    every forest; all forests score the test records in one projection and
+    one aggregate. Output: num_trees, fit_seconds, test_records, correct,
+    accuracy, test_error.
+    """
+    book = read_codebook(spark, folder)
+    spec = book.spec()
+    train = _train(spark, folder)
+    stages = feat.featurizer(spec, train)
+    bins = feat.bins_needed(feat.category_labels(stages), 100)
+    data = spread(stages.transform(train).select("features", "indexedLabel")).persist(StorageLevel.MEMORY_AND_DISK)
+    models, seconds = {}, {}
+    try:
+        for n in sizes:
+            start = time.perf_counter()
+            models[n] = RandomForestClassifier(
+                labelCol="indexedLabel", featuresCol="features", numTrees=n, maxDepth=10, maxBins=bins,
+                seed=1, maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
+            ).fit(data)
+            seconds[n] = time.perf_counter() - start
+    finally:
+        data.unpersist()
+    scored = feat.relax_label_indexer(stages).transform(_test(spark, folder)).select("features", "indexedLabel")
+    for n in sizes:
+        models[n].setPredictionCol(f"_p{n}").setRawPredictionCol(f"_r{n}").setProbabilityCol(f"_q{n}")
+        scored = models[n].transform(scored).drop(f"_r{n}", f"_q{n}")
+    sums = scored.agg(
+        F.count(F.lit(1)).alias("test_records"),
+        *[F.coalesce(F.sum((F.col(f"_p{n}") == F.col("indexedLabel")).cast("long")), F.lit(0)).alias(f"_c{n}") for n in sizes],
+    )
+    rows = [
+        F.struct(F.lit(n).alias("num_trees"), F.lit(round(seconds[n], 3)).alias("fit_seconds"), F.col(f"_c{n}").alias("correct"))
+        for n in sizes
+    ]
+    long = sums.select("test_records", F.explode(F.array(*rows)).alias("_s")).select(
+        "_s.num_trees", "_s.fit_seconds", "test_records", "_s.correct"
+    )
+    acc = F.try_divide(F.col("correct").cast("double"), F.col("test_records"))
+    return long.select("num_trees", "fit_seconds", "test_records", "correct", acc.alias("accuracy"), (F.lit(1.0) - acc).alias("test_error"))
+
+
 def _expanded(spark, folder, settings) -> DataFrame:
     fm = fitted(spark, folder, settings)
     scored = expand_scores(scored_test(spark, folder, settings), len(fm.model.labels))

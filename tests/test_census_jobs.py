@@ -359,3 +359,11 @@ def test_jobs_write_every_report(spark, tiny, tmp_path):
     record = spark.read.parquet(os.path.join(nb, "new_record")).first()
     assert record["predicted_label"] in census.LABELS
     assert spark.read.parquet(os.path.join(nb, "age_counts")).count() > 0
+
+
+def test_forest_size_sweep(spark, tiny):
+    rows = sorted(census.census_forest_size_sweep(spark, tiny, sizes=(5, 10)).collect(), key=lambda r: r["num_trees"])
+    assert [r["num_trees"] for r in rows] == [5, 10]
+    test_records = census.valid_records(spark, tiny).where("batch = 'test'").count()
+    assert all(r["test_records"] == test_records and r["fit_seconds"] > 0 for r in rows)
+    assert all(r["accuracy"] == pytest.approx(r["correct"] / test_records) for r in rows)
