@@ -65,3 +65,12 @@ def test_command_line_runner_writes_a_job_result(spark, tiny, tmp_path):
     main(["order_risk.order_risk_split_counts", tiny, out])
     rows = {r["split"]: r["rows"] for r in spark.read.parquet(out).collect()}
     assert rows == {"train": 1177, "test": 323}
+
+
+def test_fresh_paths_live_under_the_session_checkpoint_folder(spark):
+    from arborist.session import fresh_path, shared_dir
+
+    base = shared_dir(spark)
+    assert base == spark.sparkContext.getCheckpointDir().rstrip("/")
+    a, b = fresh_path(spark, "model"), fresh_path(spark, "model")
+    assert a != b and a.startswith(base + "/arborist/model-") and b.startswith(base + "/arborist/model-")
