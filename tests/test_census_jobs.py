@@ -367,3 +367,17 @@ def test_forest_size_sweep(spark, tiny):
     test_records = census.valid_records(spark, tiny).where("batch = 'test'").count()
     assert all(r["test_records"] == test_records and r["fit_seconds"] > 0 for r in rows)
     assert all(r["accuracy"] == pytest.approx(r["correct"] / test_records) for r in rows)
+
+
+def test_forest_jobs_write_every_report(spark, tiny, tmp_path):
+    out = str(tmp_path / "forest")
+    predictions = census.census_forest_job(spark, tiny, out=out)
+    for report in ("accuracy", "confusion", "importances", "rules", "misclassified", "categories",
+                   "partial_dependence", "predictions"):
+        assert spark.read.parquet(os.path.join(out, report)).count() > 0, report
+    assert spark.read.parquet(os.path.join(out, "predictions")).count() == predictions.count()
+    nb = str(tmp_path / "notebook_forest")
+    census.census_forest_notebook_job(spark, tiny, out=nb)
+    rules = spark.read.parquet(os.path.join(nb, "rules"))
+    assert rules.select("tree_id").distinct().count() == 20
+    assert spark.read.parquet(os.path.join(nb, "importances")).count() == 14
