@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from arborist.llm.batches import text_slices
 from arborist.llm.repeats import PLACE, Windows, covered, cut_segments, repeated_spans, shared_segments
+from arborist.llm.storage import stored
 from arborist.llm.words import split_words
-from arborist.session import shared_dir
 
 GRAM = 6
 
@@ -55,10 +55,9 @@ def remove_earlier_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     rows that repeat a doc_id with its text count as one document and return a
     row each; rows without a doc_id are kept whole. Other columns are ignored.
     """
-    shared_dir(docs.sparkSession)
     shape = Windows(window, window, min(GRAM, window))
     docs = docs.select("doc_id", "text")
-    shared = shared_segments(reference_blocks(docs.where("doc_id IS NOT NULL"), shape)).checkpoint()
+    shared = stored(shared_segments(reference_blocks(docs.where("doc_id IS NOT NULL"), shape)), "blocks")
     spans = repeated_spans(shared, docs, shape, lambda text: split_words([text.encode()]).hashes, first_stays=True)
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

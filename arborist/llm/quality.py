@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arborist.llm.batches import text_slices
+from arborist.llm.storage import stored
 from arborist.llm.words import WHITE, split_words
-from arborist.session import shared_dir
 
 REPEAT_WINDOW = 5
 SIGNALS = (
@@ -135,9 +135,8 @@ def judge_quality(docs: DataFrame, least: float = 0.5) -> DataFrame:
     texts get the votes of their zero counts, repeated rows a row each, and an
     empty table gives an empty result. Other columns are ignored.
     """
-    shared_dir(docs.sparkSession)
     rules = rule_votes()
-    signals = text_signals(docs).checkpoint()
+    signals = stored(text_signals(docs), "signals")
     voted = signals.withColumns(rules)
     # At most 3 ** len(rules) patterns, whatever the number of documents.
     patterns = voted.groupBy(*rules).count().toPandas()

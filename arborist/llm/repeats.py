@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arborist.llm.batches import text_slices
-from arborist.llm.words import mix, window_hashes
+from arborist.llm.storage import stored
+from arborist.llm.words import RunHashes, mix, window_hashes
 
 PLACE = "doc_id long, start long, windows int"
 
@@ -63,9 +64,8 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 def cut_segments(units: np.ndarray, bounds: np.ndarray, shape: Windows) -> Segments:
     """Segments of texts whose unit hashes are concatenated; text k has units bounds[k] to bounds[k + 1]."""
-    full = window_hashes(units, shape.size)
-    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[: len(full)]
-    at = np.flatnonzero(bounds[1:][owner] - np.arange(len(full)) >= shape.size)
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    at = np.flatnonzero(np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(units)) >= shape.size)
     if not len(at):
         return Segments(*(np.zeros(0, np.int64) for _ in range(3)), *(np.zeros(0, np.uint64) for _ in range(2)), at)
     bits = np.uint64(len(units).bit_length())
@@ -75,11 +75,12 @@ def cut_segments(units: np.ndarray, bounds: np.ndarray, shape: Windows) -> Segme
     anchor = (least[at] & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
     new = np.flatnonzero(np.diff(anchor, prepend=-1))
     last = np.append(new[1:], len(at)) - 1
-    seeds = window_hashes(units, shape.size - shape.reach + shape.gram)
     starts, ends, anchors = at[new], at[last], anchor[new]
+    runs = RunHashes(units)
+    seeds = runs.at(anchors, anchors + shape.size - shape.reach + shape.gram)
     shift = (anchors - starts) * shape.size + ends - starts
-    contents = mix(full[starts] * np.uint64(0xA24BAED4963EE407) + mix(full[ends] + shift.astype(np.uint64)))
-    return Segments(anchors, starts, ends - starts + 1, seeds[anchors], contents, owner[starts])
+    contents = mix(runs.at(starts, ends + shape.size) + shift.astype(np.uint64))
+    return Segments(anchors, starts, ends - starts + 1, seeds, contents, owner[starts])
 
 
 def shared_segments(segments: DataFrame, copies: str = "1L") -> DataFrame:
@@ -99,7 +100,7 @@ def repeated_spans(
     """Spans of units covered by repeated windows: (doc_id, spans array<struct<start, stop>>).
 
     `shared` has a row per segment: seed, content, mixed, doc_id, start,
-    windows. It is checkpointed before use here. With `first_stays`, the first
+    windows, and is read more than once. With `first_stays`, the first
     occurrence, by doc_id and start, doesn't count as repeated.
     """
     place = F.struct("doc_id", "start")
@@ -120,14 +121,14 @@ def repeated_spans(
     def list_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             for doc_id, text, segments in zip(*(part[c].to_pylist() for c in ("doc_id", "text", "wanted"))):
-                hashes = window_hashes(units_of(text), shape.size).view(np.int64)
+                runs = RunHashes(units_of(text))
                 sizes = np.array([s["windows"] for s in segments])
                 starts = np.repeat([s["start"] for s in segments], sizes)
                 at = starts + np.arange(len(starts)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 yield pa.record_batch(
                     [
                         pa.array(np.repeat([s["seed"] for s in segments], sizes)),
-                        pa.array(hashes[at]),
+                        pa.array(runs.at(at, at + shape.size).view(np.int64)),
                         pa.array(np.full(len(at), doc_id)),
                         pa.array(starts),
                         pa.array(at),
@@ -136,14 +137,16 @@ def repeated_spans(
                     names=["seed", "hash", "doc_id", "segment", "start", "copies"],
                 )
 
-    listed = (
+    listed = stored(
         docs.select("doc_id", "text")
         .join(wanted, "doc_id")
-        .mapInArrow(list_windows, "seed long, hash long, doc_id long, segment long, start long, copies long")
-        .checkpoint()
+        .mapInArrow(list_windows, "seed long, hash long, doc_id long, segment long, start long, copies long"),
+        "windows",
     )
     found = listed.groupBy("seed", "hash").agg(F.sum("copies").alias("all"), F.min(place).alias("first"))
-    windows = listed.join(found.where("all > 1").drop("all"), ["seed", "hash"])
+    # Segments with an equal one elsewhere are settled as a whole, but for the copy that stays.
+    asked = listed if first_stays else listed.where("copies = 1")
+    windows = asked.drop("copies").join(found.where("all > 1").drop("all"), ["seed", "hash"])
     if first_stays:
         windows = windows.where(place != F.col("first"))
     # A segment is shorter than two windows, so its repeated windows cover all between them.

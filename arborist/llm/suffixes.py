@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from arborist.llm.batches import text_slices
 from arborist.llm.repeats import PLACE, Segments, Windows, covered, cut_segments, repeated_spans, shared_segments
-from arborist.llm.words import mix
-from arborist.session import shared_dir
+from arborist.llm.storage import stored
+from arborist.llm.words import BYTE_CODES
 
 GRAM = 16
 
@@ -42,7 +42,21 @@ def suffix_array(symbols: list[int]) -> list[int]:
     previous, done = [-1] * size, bytearray(size)
     at = len(ranks) - 1
     while at >= 0:
-        final = sorted([i for i in members[at] if group[i] == at])
+        final = members[at]
+        if len(final) == 1 and group[final[0]] == at:
+            i = final[0]
+            j = i - 1
+            while j >= 0 and done[j]:
+                j = previous[j]
+            previous[i] = j
+            done[i] = 1
+            # The only suffix of its group has no others to be told from.
+            if j < 0 or len(members[group[j]]) == 1:
+                at = below[at]
+                continue
+            final, done[i] = [i], 0
+        else:
+            final = sorted([i for i in final if group[i] == at])
         members[at] = final
         extended: dict[int, int] = {}
         for i in final:
@@ -106,13 +120,12 @@ def sorted_segments(data: bytes, bounds: np.ndarray, found: Segments) -> np.ndar
 
 def repeated_segments(docs: DataFrame, shape: Windows) -> DataFrame:
     """Segments of every text in bytes, a row for neighbouring equal ones: seed, content, places."""
-    codes = mix(np.arange(1, 257, dtype=np.uint64))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             texts = [(t or "").encode() for t in part["text"].to_pylist()]
             data, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
-            found = cut_segments(codes[np.frombuffer(data, np.uint8)], bounds, shape)
+            found = cut_segments(BYTE_CODES[np.frombuffer(data, np.uint8)], bounds, shape)
             if not len(found.starts):
                 continue
             order = sorted_segments(data, bounds, found)
@@ -150,17 +163,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 400) -> DataFrame:
     doc_id differs; rows without a doc_id are kept whole. Other columns are
     ignored.
     """
-    shared_dir(docs.sparkSession)
     shape = Windows(window, window // 2, min(GRAM, window // 2))
     docs = docs.select("doc_id", "text")
-    shared = (
-        shared_segments(repeated_segments(docs.where("doc_id IS NOT NULL"), shape), "size(places)")
-        .select("seed", "content", "mixed", F.inline("places"))
-        .checkpoint()
+    segments = stored(repeated_segments(docs.where("doc_id IS NOT NULL"), shape), "segments")
+    shared = stored(
+        shared_segments(segments, "size(places)").select("seed", "content", "mixed", F.inline("places")), "shared"
     )
-    codes = mix(np.arange(1, 257, dtype=np.uint64))
     spans = repeated_spans(
-        shared, docs, shape, lambda text: codes[np.frombuffer(text.encode(), np.uint8)], first_stays=False
+        shared, docs, shape, lambda text: BYTE_CODES[np.frombuffer(text.encode(), np.uint8)], first_stays=False
     )
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
 _BASE = 0x9E3779B97F4A7C15
-_BYTE_CODES = np.random.default_rng(20_240_501).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_CODES = np.random.default_rng(20_240_501).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -46,6 +46,18 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:size], _powers[1][:size]
 
 
+class RunHashes:
+    """Hashes of runs of units, at chosen places and of any length, from running sums."""
+
+    def __init__(self, units: np.ndarray):
+        powers, self.inverse = _power_tables(len(units) + 1)
+        self.sums = np.zeros(len(units) + 1, np.uint64)
+        np.cumsum(units * powers[:-1], dtype=np.uint64, out=self.sums[1:])
+
+    def at(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return mix((self.sums[stops] - self.sums[starts]) * self.inverse[starts])
+
+
 @dataclass
 class Words:
     """Words of consecutive texts: byte ranges in `data`, hashes, and each text's range of words."""
@@ -81,8 +93,5 @@ def split_words(texts: list[bytes]) -> Words:
     black[1:-1] = ~WHITE[data]
     edges = np.diff(black)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    powers, inverse = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers[:-1], dtype=np.uint64, out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
+    hashes = RunHashes(BYTE_CODES[data]).at(starts, ends)
     return Words(data, text_starts, starts, ends, hashes, np.searchsorted(starts, text_starts))
