@@ -156,11 +156,19 @@ def judge_quality(docs: DataFrame, least: float = 0.5) -> DataFrame:
     return judged.withColumn("good", F.col("quality") >= least)
 
 
-def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Quality counts of every document, the base rules' verdict and whether it is kept."""
-    judged = judge_quality(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+def quality_verdicts(docs: DataFrame) -> DataFrame:
+    """Counts of every document, whether it fails the base rules, and whether it is kept.
+
+    Fewer than 10 words, or over a fifth of them in repeated runs, fail whatever
+    the other rules say.
+    """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return judged.select(
+    return judge_quality(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("good")).alias("kept"), "quality",
     )
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality counts of every document, the base rules' verdict and whether it is kept."""
+    return quality_verdicts(spark.read.parquet(f"{sf_dir}/documents.parquet"))

@@ -153,11 +153,12 @@ def repeated_segments(docs: DataFrame, shape: Windows) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, f"seed long, content long, places array<struct<{kind}>>")
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 400) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 400, whole_characters: bool = False) -> DataFrame:
     """Remove each byte in a string of `window` bytes that also starts anywhere else in the corpus.
 
     Texts are UTF-8; strings never cross documents, may overlap, and are judged
-    on the input, so every copy goes. Returns (doc_id, kept, n_bytes, n_removed,
+    on the input, so every copy goes. With `whole_characters`, a character goes if
+    any of its bytes does, and what remains is valid text. Returns (doc_id, kept, n_bytes, n_removed,
     n_spans): the remaining bytes, and how many maximal runs went. Null and
     empty texts have no bytes; a repeated row counts as another document if its
     doc_id differs; rows without a doc_id are kept whole. Other columns are
@@ -179,6 +180,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 400) -> DataFrame:
             for text, repeats in zip(part["text"].to_pylist(), part["spans"].to_pylist()):
                 data = (text or "").encode()
                 gone = covered(repeats, len(data)) if repeats else np.zeros(0, bool)
+                if whole_characters and repeats:
+                    character = np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+                    gone = np.isin(character, character[gone])
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if repeats else data
                 rows.append((kept, len(data), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
             kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
