@@ -143,7 +143,8 @@ def repeated_spans(
         .mapInArrow(list_windows, "seed long, hash long, doc_id long, segment long, start long, copies long"),
         "windows",
     )
-    found = listed.groupBy("seed", "hash").agg(F.sum("copies").alias("all"), F.min(place).alias("first"))
+    counted = [F.sum("copies").alias("all"), *([F.min(place).alias("first")] if first_stays else [])]
+    found = listed.groupBy("seed", "hash").agg(*counted)
     # Segments with an equal one elsewhere are settled as a whole, but for the copy that stays.
     asked = listed if first_stays else listed.where("copies = 1")
     windows = asked.drop("copies").join(found.where("all > 1").drop("all"), ["seed", "hash"])
@@ -153,11 +154,8 @@ def repeated_spans(
     edges = windows.groupBy("doc_id", "segment").agg(
         F.min("start").alias("start"), (F.max("start") + shape.size).alias("stop")
     )
-    return (
-        whole.unionByName(edges.drop("segment"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    )
+    spans = whole.unionByName(edges.drop("segment")).groupBy("doc_id")
+    return stored(spans.agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans")
 
 
 def covered(spans: list[dict] | None, size: int) -> np.ndarray:

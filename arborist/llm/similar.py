@@ -27,10 +27,12 @@ from arborist.llm.storage import stored
 from arborist.llm.words import mix, split_words
 
 PREFIX = 32
-#: Fewest shared prefix shingles of similar documents; at 0.75, fewer have a chance of 4e-11.
-LEAST_SHARED = 6
+#: Fewest shared prefix shingles of similar documents; at 0.75, fewer have a chance of about 1e-9.
+LEAST_SHARED = 8
 #: Groups with a common shingle that are paired with each other; larger lists go by their leaders.
 LIST = 24
+#: So many first shingles of a group also lead it to a leader by chance, if their lists are long.
+CHANCES = 8
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -81,7 +83,7 @@ def group_pairs(groups: DataFrame, percent: int) -> DataFrame:
 
     `groups` has id, n_shingles, prefix and copies.
     """
-    tokens = groups.select("id", "n_shingles", "copies", F.explode("prefix").alias("token"))
+    tokens = groups.select("id", "n_shingles", "copies", F.posexplode("prefix").alias("place", "token"))
     lists = tokens.groupBy("token").agg(F.count("*").alias("length")).where("length > 1")
     tokens = stored(tokens.join(lists, "token"), "tokens")
     short = tokens.where(F.col("length") <= LIST).select("token", "id", "n_shingles")
@@ -103,12 +105,16 @@ def group_pairs(groups: DataFrame, percent: int) -> DataFrame:
         .select(
             "token",
             F.explode(F.array(F.col("class") - 1, F.col("class"), F.col("class") + 1)).alias("class"),
-            F.array("copied", "chance").alias("leaders"),
+            "copied",
+            "chance",
         )
-        .select("token", "class", F.explode("leaders").alias("b"))
     )
-    led = long.join(leaders, ["token", "class"]).where("id <> b").select(
-        F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")
+    met = F.when(F.col("place") < CHANCES, F.array("copied", "chance")).otherwise(F.array("copied"))
+    led = (
+        long.join(leaders, ["token", "class"])
+        .select("id", F.explode(met).alias("b"))
+        .where("id <> b")
+        .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
     )
     prefixes = groups.select("id", "n_shingles", "prefix")
     sides = [prefixes.toDF(side, f"{side}_size", f"{side}_prefix") for side in "ab"]

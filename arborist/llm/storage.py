@@ -6,13 +6,25 @@ from pyspark.sql import DataFrame
 
 from arborist.session import fresh_path
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(table: DataFrame, kind: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
     Lost executors then cost no earlier step, and Parquet takes a fraction of
-    the space of a checkpoint's rows.
+    the space of a checkpoint's rows. Once the table is written, nothing needs
+    the shuffle files behind it, so Spark deletes them.
     """
-    path = fresh_path(table.sparkSession, kind)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    spark = table.sparkSession
+    path = fresh_path(spark, kind)
+    before = spark.conf.get(CLEANUP, None)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEANUP)
+        else:
+            spark.conf.set(CLEANUP, before)
+    return spark.read.schema(table.schema).parquet(path)
