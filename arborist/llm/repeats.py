@@ -144,10 +144,10 @@ def repeated_spans(
         "windows",
     )
     counted = [F.sum("copies").alias("all"), *([F.min(place).alias("first")] if first_stays else [])]
-    found = listed.groupBy("seed", "hash").agg(*counted)
+    found = stored(listed.groupBy("seed", "hash").agg(*counted).where("all > 1").drop("all"), "repeated")
     # Segments with an equal one elsewhere are settled as a whole, but for the copy that stays.
     asked = listed if first_stays else listed.where("copies = 1")
-    windows = asked.drop("copies").join(found.where("all > 1").drop("all"), ["seed", "hash"])
+    windows = asked.drop("copies").join(found, ["seed", "hash"])
     if first_stays:
         windows = windows.where(place != F.col("first"))
     # A segment is shorter than two windows, so its repeated windows cover all between them.

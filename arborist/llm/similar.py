@@ -91,37 +91,33 @@ def group_pairs(groups: DataFrame, percent: int) -> DataFrame:
     near = (F.col("n_shingles") * 100 >= F.col("b_size") * percent) & (F.col("b_size") * 100 >= F.col("n_shingles") * percent)
     pairs = short.join(other, "token").where((F.col("id") < F.col("b")) & near).select(F.col("id").alias("a"), "b")
 
-    # In long lists, groups meet the leaders of their own and the next size classes: the text with most
-    # copies, from which variants are made, and for each shingle another one by chance.
+    # In long lists, groups meet the text with most copies, from which variants are made, in their own and
+    # the next size classes; their first shingles also lead them to another group of their class by chance.
     long = tokens.where(F.col("length") > LIST).withColumn(
         "class", F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100 / percent)))
     )
-    leaders = (
-        long.groupBy("token", "class")
-        .agg(
-            F.max_by("id", F.struct("copies", -F.col("id"))).alias("copied"),
-            F.min_by("id", F.xxhash64("token", "id")).alias("chance"),
-        )
-        .select(
-            "token",
-            F.explode(F.array(F.col("class") - 1, F.col("class"), F.col("class") + 1)).alias("class"),
-            "copied",
-            "chance",
-        )
+    group = F.struct("id", F.col("n_shingles").alias("b_size"))
+    leaders = long.groupBy("token", "class").agg(
+        F.max_by(group, F.struct("copies", -F.col("id"))).alias("copied"),
+        F.min_by(group, F.xxhash64("token", "id")).alias("chance"),
     )
-    met = F.when(F.col("place") < CHANCES, F.array("copied", "chance")).otherwise(F.array("copied"))
-    led = (
-        long.join(leaders, ["token", "class"])
-        .select("id", F.explode(met).alias("b"))
-        .where("id <> b")
-        .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
+    copied = leaders.select(
+        "token", F.explode(F.array(F.col("class") - 1, F.col("class"), F.col("class") + 1)).alias("class"), "copied.*"
     )
+    chance = leaders.select("token", "class", "chance.*")
+    led = [
+        members.join(chosen.withColumnRenamed("id", "b"), ["token", "class"])
+        .where((F.col("id") != F.col("b")) & near)
+        .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
+        for members, chosen in ((long, copied), (long.where(F.col("place") < CHANCES), chance))
+    ]
     prefixes = groups.select("id", "n_shingles", "prefix")
     sides = [prefixes.toDF(side, f"{side}_size", f"{side}_prefix") for side in "ab"]
     shared = F.size(F.array_intersect("a_prefix", "b_prefix"))
     enough = F.least(F.lit(LEAST_SHARED), F.ceil(F.least("a_size", "b_size") * percent / 100))
     return (
-        pairs.unionByName(led)
+        pairs.unionByName(led[0])
+        .unionByName(led[1])
         .distinct()
         .join(sides[0], "a")
         .join(sides[1], "b")
