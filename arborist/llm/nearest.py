@@ -47,7 +47,8 @@ def build_tree(points: np.ndarray, members: np.ndarray) -> Page:
     centre = points[members].mean(0)
     away = distances(points[members], centre)
     radius = float(away.max())
-    if len(members) <= PAGE or radius == 0:
+    # Copies, however many, cannot be told apart.
+    if len(members) <= PAGE or (points[members] == points[members[0]]).all():
         return Page(centre, radius, away, members)
     # Pivots far from each other make compact pages.
     pivots, nearest = [int(away.argmax())], np.full(len(members), np.inf)

@@ -114,8 +114,9 @@ def estimate_rules(
         chances = np.zeros((2, votes.shape[1], 3))
         for k, weight in enumerate((counts * (1 - good), counts * good)):
             for vote in (BAD, GOOD):
-                # One made-up document per class and vote with its usual meaning keeps chances off 0 and 1.
-                usual = {(0, BAD): 2.0, (1, GOOD): 2.0}.get((k, vote), 0.5)
+                # A few imagined documents decide where real ones are rare: good texts pass every rule, bad ones
+                # break some of them.
+                usual = {(0, BAD): 1.0, (0, GOOD): 2.0, (1, BAD): 0.05, (1, GOOD): 5.0}[k, vote]
                 chances[k, :, vote + 1] = (weight[:, None] * (votes == vote)).sum(0) + usual
         chances /= chances.sum(2, keepdims=True)
         chances[:, :, ABSTAIN + 1] = 1
