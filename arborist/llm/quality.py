@@ -29,6 +29,7 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 UPPER = np.isin(np.arange(256), range(65, 91))
 MARKS = np.isin(np.arange(256), list(b"!?"))
 GOOD, ABSTAIN, BAD = 1, 0, -1
+MOST_WRONG = 0.001
 
 
 def _per_text(flags: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
@@ -104,8 +105,9 @@ def estimate_rules(
     """Fit the share of good documents and P(vote | good or bad) of each rule.
 
     `votes` holds distinct vote patterns, `counts` how many documents have each.
-    Starts from whether any rule votes bad; a rule is never taken to vote
-    against its meaning, and abstaining says nothing. Returns the share and an
+    Starts from whether any rule votes bad. Abstaining says nothing, and no rule
+    is taken to call more than MOST_WRONG of the good texts bad, else a common
+    fault would pass for a kind of good text. Returns the share and an
     array [bad/good, rule, vote + 1].
     """
     good = np.where((votes == BAD).any(1), 0.1, 0.95)
@@ -120,7 +122,7 @@ def estimate_rules(
                 chances[k, :, vote + 1] = (weight[:, None] * (votes == vote)).sum(0) + usual
         chances /= chances.sum(2, keepdims=True)
         chances[:, :, ABSTAIN + 1] = 1
-        chances[0, :, BAD + 1] = np.maximum(chances[0, :, BAD + 1], chances[1, :, BAD + 1])
+        chances[1, :, BAD + 1] = np.minimum(chances[1, :, BAD + 1], MOST_WRONG)
         share = float(np.clip((counts * good).sum() / max(counts.sum(), 1), 0.5, 0.99))
         logs = np.log(chances)
         rules = np.arange(votes.shape[1])
