@@ -84,9 +84,9 @@ def _recursion_rows(spark: SparkSession, rows: int):
     """Let a recursive query produce ``rows`` rows (one per node) while it runs,
     when that exceeds the session's cap; the setting is restored afterwards."""
     key = "spark.sql.cteRecursionRowLimit"
-    current = spark.conf.get(key, None)
+    current = spark.conf.get(key)  # the session's value or Spark's default
     needed = rows + 1  # the cap must exceed the row count for the query to finish
-    raise_cap = current is not None and 0 <= int(current) < needed
+    raise_cap = 0 <= int(current) < needed
     if raise_cap:
         spark.conf.set(key, str(needed))
     try:

@@ -31,6 +31,7 @@ from arborist.operators.models import TreeModel, class_probability, expand_score
 from arborist.operators.prepare import one_row_per_key, spread
 from arborist.session import fresh_path
 from arborist.sources.csv import piece_count, split_delimited
+from arborist.sources.tables import input_state
 from arborist.spec import FeatureSpec
 
 LOW = "<=40K"
@@ -165,7 +166,7 @@ def census_records(spark: SparkSession, folder: str) -> DataFrame:
     folder and every later query reads it, so downstream jobs scan a narrow
     columnar table and a lost executor never forces a re-parse.
     """
-    key = (spark.sparkContext.applicationId, folder)
+    key = input_state(spark, folder, "census_lines")
     if key not in _RECORDS:
         book = read_codebook(spark, folder)
         path = fresh_path(spark, "census-records")
@@ -392,7 +393,7 @@ _FITTED: dict[tuple, FittedModel] = {}
 
 
 def _cached(spark: SparkSession, folder: str, kind: str, build) -> FittedModel:
-    key = (spark.sparkContext.applicationId, folder, kind)
+    key = (*input_state(spark, folder, "census_lines"), kind)
     if key not in _FITTED:
         _FITTED[key] = build()
     return _FITTED[key]
@@ -786,8 +787,15 @@ def census_surrogate_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def census_surrogate_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Forest accuracy, surrogate agreement and both R^2 forms, from one aggregate."""
+def census_surrogate_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Forest accuracy, surrogate agreement and both R^2 forms, from one aggregate.
+
+    Writes the surrogate's confusion against the forest, its rules and its importances under ``out``.
+    """
+    write_reports(spark, folder, out or fresh_path(spark, "census-surrogate-job"), {
+        "confusion": census_surrogate_confusion, "rules": census_surrogate_rules,
+        "importances": census_surrogate_importances,
+    })
     forest = fitted(spark, folder, FOREST).model
     scores = census_surrogate_scores(spark, folder)
     label_idx = F.when(F.col("label") == F.lit(forest.labels[0]), 0.0)
@@ -929,6 +937,16 @@ def score_record(spark: SparkSession, folder: str, record: dict, settings=NOTEBO
     )
 
 
+def census_notebook_new_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every new, unlabeled request with the fourteen-field notebook tree, with its expanded scores."""
+    fm = fitted(spark, folder, NOTEBOOK_TREE)
+    requests = request_records(_requests(spark, folder), fm.book)
+    scored = expand_scores(fm.model.score(requests.where(scorable(requests, fm.model.spec))), 2)
+    return scored.select(
+        "request_id", "rawPrediction0", "rawPrediction1", "score0", "score1", "prediction", "predicted_label"
+    )
+
+
 # ---------------------------------------------------------------- whole jobs
 
 def write_reports(spark: SparkSession, folder: str, out: str, reports: dict) -> None:
@@ -937,30 +955,30 @@ def write_reports(spark: SparkSession, folder: str, out: str, reports: dict) ->
 
 
 def census_tree_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Fit the census tree on train, score the test extract; with ``out``, write every report.
+    """Fit the census tree on train, score the test extract; write every report under ``out``.
 
     Reports: test error, confusion matrix, importances by slot, decision rules,
     misclassified test rows, category dictionaries and partial dependence.
     """
-    if out:
-        write_reports(spark, folder, out, {
-            "accuracy": census_tree_accuracy, "confusion": census_tree_confusion,
-            "importances": census_tree_importances, "rules": census_tree_rules,
-            "misclassified": census_tree_misclassified, "categories": census_category_mapping,
-            "partial_dependence": census_partial_dependence, "predictions": census_tree_predictions,
-        })
+    out = out or fresh_path(spark, "census-tree-job")
+    write_reports(spark, folder, out, {
+        "accuracy": census_tree_accuracy, "confusion": census_tree_confusion,
+        "importances": census_tree_importances, "rules": census_tree_rules,
+        "misclassified": census_tree_misclassified, "categories": census_category_mapping,
+        "partial_dependence": census_partial_dependence, "predictions": census_tree_predictions,
+    })
     return census_tree_predictions(spark, folder)
 
 
 def census_forest_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Fit the census forest on train, score the test extract; with ``out``, write every report."""
-    if out:
-        write_reports(spark, folder, out, {
-            "accuracy": census_forest_accuracy, "confusion": census_forest_confusion,
-            "importances": census_forest_importances, "rules": census_forest_rules,
-            "misclassified": census_forest_misclassified, "categories": census_category_mapping,
-            "partial_dependence": census_forest_partial_dependence, "predictions": census_forest_predictions,
-        })
+    """Fit the census forest on train, score the test extract; write every report under ``out``."""
+    out = out or fresh_path(spark, "census-forest-job")
+    write_reports(spark, folder, out, {
+        "accuracy": census_forest_accuracy, "confusion": census_forest_confusion,
+        "importances": census_forest_importances, "rules": census_forest_rules,
+        "misclassified": census_forest_misclassified, "categories": census_category_mapping,
+        "partial_dependence": census_forest_partial_dependence, "predictions": census_forest_predictions,
+    })
     return census_forest_predictions(spark, folder)
 
 
@@ -985,25 +1003,21 @@ def _notebook_forest_importances(spark, folder):
 
 
 def census_tree_notebook_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Notebook variant: 14 fields, depth 6, 50 bins; with ``out`` also the reports and one new record."""
-    if out:
-        write_reports(spark, folder, out, {
-            "accuracy": _notebook_accuracy, "confusion": _notebook_confusion,
-            "age_counts": age_value_counts, "rules": census_notebook_tree_rules,
-        })
-        record = {"age": 50, "workclass": "Private", "fnlwgt": 220931, "education": "Bachelors",
-                  "education-num": 13, "marital-status": "Married-civ-spouse", "occupation": "Prof-specialty",
-                  "relationship": "Not-in-family", "race": "White", "sex": "Male", "capital-gain": 10,
-                  "capital-loss": 0, "hours-per-week": 43, "native-country": "United-States"}
-        score_record(spark, folder, record).write.mode("overwrite").parquet(f"{out}/new_record")
+    """Notebook variant: 14 fields, depth 6, 50 bins; write the reports and scored new records under ``out``."""
+    out = out or fresh_path(spark, "census-tree-notebook-job")
+    write_reports(spark, folder, out, {
+        "accuracy": _notebook_accuracy, "confusion": _notebook_confusion,
+        "age_counts": age_value_counts, "rules": census_notebook_tree_rules,
+        "new_record": census_notebook_new_record,
+    })
     return census_tree_notebook_predictions(spark, folder)
 
 
 def census_forest_notebook_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Notebook variant: 14 fields, 20 trees of depth 5, 42 bins; with ``out`` also the reports."""
-    if out:
-        write_reports(spark, folder, out, {
-            "accuracy": _notebook_forest_accuracy, "confusion": _notebook_forest_confusion,
-            "importances": _notebook_forest_importances, "rules": census_notebook_forest_rules,
-        })
+    """Notebook variant: 14 fields, 20 trees of depth 5, 42 bins; write the reports under ``out``."""
+    out = out or fresh_path(spark, "census-forest-notebook-job")
+    write_reports(spark, folder, out, {
+        "accuracy": _notebook_forest_accuracy, "confusion": _notebook_forest_confusion,
+        "importances": _notebook_forest_importances, "rules": census_notebook_forest_rules,
+    })
     return census_forest_notebook_predictions(spark, folder)

@@ -10,7 +10,9 @@ from arborist.operators import evaluate, explain
 from arborist.operators.models import TreeModel, fit_tree
 from arborist.operators.prepare import one_row_per_key
 from arborist.operators.split import stratified_split
+from arborist.session import fresh_path
 from arborist.sources.csv import read_csv_inferred
+from arborist.sources.tables import input_state
 from arborist.spec import FeatureSpec
 
 LABEL = "default_payment_next_month"
@@ -104,15 +106,26 @@ def _eligible(df: DataFrame) -> DataFrame:
 
 def credit_model(spark: SparkSession, folder: str) -> tuple[TreeModel, DataFrame]:
     """Default tree (gini, depth 5, 32 bins) on the train clients with all 23 numbers present."""
-    key = (spark.sparkContext.applicationId, folder)
+    key = input_state(spark, folder, "credit_clients")
     rows = _eligible(split_clients(spark, folder))
     if key not in _FITTED:
         _FITTED[key] = fit_tree(rows.where(F.col("split") == "train"), SPEC, max_depth=5, max_bins=32, seed=1)
     return _FITTED[key], rows
 
 
-def credit_default_tree_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted default (0 or 1) of every eligible test client."""
+def credit_default_tree_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Predicted default (0 or 1) of every eligible test client.
+
+    Writes the class counts and the test error under ``out``.
+    """
+    out = out or fresh_path(spark, "credit-default-tree")
+    predictions = _predictions(spark, folder)
+    credit_class_balance(spark, folder).write.parquet(f"{out}/class_balance")
+    evaluate.accuracy(predictions, LABEL, "predicted", "test_clients").write.parquet(f"{out}/accuracy")
+    return predictions
+
+
+def _predictions(spark: SparkSession, folder: str) -> DataFrame:
     model, rows = credit_model(spark, folder)
     scored = model.score(rows.where(F.col("split") == "test"))
     return scored.select("ID", LABEL, F.col("predicted_label").cast("int").alias("predicted"))
@@ -120,13 +133,13 @@ def credit_default_tree_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def credit_tree_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Test error of the credit default tree."""
-    return evaluate.accuracy(credit_default_tree_job(spark, folder), LABEL, "predicted", "test_clients")
+    return evaluate.accuracy(_predictions(spark, folder), LABEL, "predicted", "test_clients")
 
 
 def credit_tree_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Four (actual, predicted) default counts on the test clients, zero-filled."""
     return evaluate.confusion_counts(
-        credit_default_tree_job(spark, folder), LABEL, "predicted", (0, 1), value_type=T.IntegerType()
+        _predictions(spark, folder), LABEL, "predicted", (0, 1), value_type=T.IntegerType()
     )
 
 

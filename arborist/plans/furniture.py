@@ -18,7 +18,8 @@ from arborist.operators import features as feat
 from arborist.operators.models import TreeModel, fit_tree
 from arborist.operators.prepare import one_row_per_key
 from arborist.operators.split import hash_split, stratified_split
-from arborist.sources.tables import range_grid
+from arborist.session import fresh_path
+from arborist.sources.tables import input_state, range_grid
 from arborist.spec import FeatureSpec
 
 # Fraction of each shape sampled into train by the stratified split.
@@ -82,7 +83,7 @@ _FITTED: dict = {}
 
 
 def _height_model(spark: SparkSession, folder: str, stratified: bool) -> tuple[TreeModel, DataFrame]:
-    key = (spark.sparkContext.applicationId, folder, "stratified" if stratified else "random")
+    key = (*input_state(spark, folder, "furniture_pieces"), "stratified" if stratified else "random")
     all_pieces = pieces(spark, folder)
     if stratified:
         rows = stratified_split(all_pieces, "piece_id", "shape", FRACTIONS, seed=SEED)
@@ -102,24 +103,43 @@ def _height_predictions(spark, folder, stratified) -> DataFrame:
     return scored.select("piece_id", "shape", F.col("predicted_label").alias("predicted_shape"))
 
 
-def shape_tree_random_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Shape from height with a depth-5 tree on a seeded 80/20 hash split; test predictions."""
-    return _height_predictions(spark, folder, stratified=False)
+def _write_shape_reports(predictions: DataFrame, rules: DataFrame, out: str) -> None:
+    """Write a shape tree's test error and decision rules."""
+    evaluate.accuracy(predictions, "shape", "predicted_shape", "test_pieces").write.parquet(f"{out}/accuracy")
+    rules.write.parquet(f"{out}/rules")
 
 
-def shape_tree_stratified_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Shape from height with a depth-5 tree on a per-shape split; test predictions."""
-    return _height_predictions(spark, folder, stratified=True)
+def _height_job(spark: SparkSession, folder: str, stratified: bool, out: str) -> DataFrame:
+    predictions = _height_predictions(spark, folder, stratified)
+    model, _ = _height_model(spark, folder, stratified)
+    _write_shape_reports(predictions, _rules(spark, model), out)
+    return predictions
+
+
+def shape_tree_random_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Shape from height with a depth-5 tree on a seeded 80/20 hash split; test predictions.
+
+    Writes the test error and the decision rules under ``out``.
+    """
+    return _height_job(spark, folder, False, out or fresh_path(spark, "shape-tree-random"))
+
+
+def shape_tree_stratified_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Shape from height with a depth-5 tree on a per-shape split; test predictions.
+
+    Writes the test error and the decision rules under ``out``.
+    """
+    return _height_job(spark, folder, True, out or fresh_path(spark, "shape-tree-stratified"))
 
 
 def shape_tree_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Nine (actual, predicted) shape counts of the random-split tree, zero-filled."""
-    return evaluate.confusion_counts(shape_tree_random_job(spark, folder), "shape", "predicted_shape", SHAPES)
+    return evaluate.confusion_counts(_height_predictions(spark, folder, stratified=False), "shape", "predicted_shape", SHAPES)
 
 
 def shape_tree_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Test error of the random-split shape tree."""
-    return evaluate.accuracy(shape_tree_random_job(spark, folder), "shape", "predicted_shape", "test_pieces")
+    return evaluate.accuracy(_height_predictions(spark, folder, stratified=False), "shape", "predicted_shape", "test_pieces")
 
 
 def shape_tree_grid_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +165,7 @@ def shape_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- one-hot tree
 
 def _one_hot_model(spark: SparkSession, folder: str) -> tuple[TreeModel, DataFrame]:
-    key = (spark.sparkContext.applicationId, folder, "one_hot")
+    key = (*input_state(spark, folder, "furniture_pieces"), "one_hot")
     rows = split_pieces(spark, folder).where(F.col("hand_rest").isNotNull())
     if key not in _FITTED:
         train = rows.where(F.col("split") == "train")
@@ -162,11 +182,16 @@ def _one_hot_model(spark: SparkSession, folder: str) -> tuple[TreeModel, DataFra
     return _FITTED[key], rows
 
 
-def shape_tree_one_hot_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Shape from the one-hot hand rest with a depth-5 tree on the per-shape split; test predictions."""
+def shape_tree_one_hot_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Shape from the one-hot hand rest with a depth-5 tree on the per-shape split; test predictions.
+
+    Writes the test error and the decision rules under ``out``.
+    """
     model, rows = _one_hot_model(spark, folder)
     scored = model.score(rows.where(F.col("split") == "test"))
-    return scored.select("piece_id", "hand_rest", "shape", F.col("predicted_label").alias("predicted_shape"))
+    predictions = scored.select("piece_id", "hand_rest", "shape", F.col("predicted_label").alias("predicted_shape"))
+    _write_shape_reports(predictions, _rules(spark, model, indicators=True), out or fresh_path(spark, "shape-tree-one-hot"))
+    return predictions
 
 
 def shape_tree_one_hot_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,24 +70,26 @@ def order_risk_split_counts(spark: SparkSession, folder: str) -> DataFrame:
     return split_table(spark, folder).groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.sum("id").alias("id_sum"))
 
 
-def _complete(df: DataFrame) -> DataFrame:
-    ok = F.lit(True)
-    for c in SPEC.continuous:
-        ok = ok & F.col(c).isNotNull()
-    return df.where(ok)
+#: Stands for a missing band; below every real one.
+NO_BAND = -1_000_000.0
+
+
+def _filled(df: DataFrame) -> DataFrame:
+    """Every row, with NO_BAND for missing numbers, so that the tree can score it."""
+    return df.fillna(NO_BAND, subset=list(SPEC.continuous))
 
 
 def order_risk_model(spark: SparkSession, folder: str):
     """Depth-5 gini tree (42 bins, seed 1) fitted on the train side with the planted label."""
     rows = split_table(spark, folder)
-    train = _complete(rows.where(F.col("split") == "train"))
+    train = _filled(rows.where(F.col("split") == "train"))
     return fit_tree(train, SPEC, max_depth=5, max_bins=42, seed=1), rows
 
 
 def order_risk_entry(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts of the planted-rule tree on the test side, against the noisy label."""
     model, rows = order_risk_model(spark, folder)
-    scored = model.score(_complete(rows.where(F.col("split") == "test")))
+    scored = model.score(_filled(rows.where(F.col("split") == "test")))
     return evaluate.confusion_counts(scored, "label", "predicted_label", CLASSES)
 
 

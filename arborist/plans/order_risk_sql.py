@@ -32,8 +32,7 @@ SELECT split, count(*) AS rows, sum(id)::BIGINT AS id_sum FROM s GROUP BY split
 
 ORDER_RISK_CONFUSION_SQL = f"""
 WITH t AS ({ORDER_RISK_TABLE_SQL}), s AS (SELECT *, {_SPLIT} AS split FROM t),
-test AS (SELECT label, planted FROM s WHERE split = 'test'
-         AND price_band IS NOT NULL AND balance_band IS NOT NULL AND order_year IS NOT NULL),
+test AS (SELECT label, planted FROM s WHERE split = 'test'),
 pairs AS (SELECT a.v AS actual, p.v AS predicted FROM (VALUES ('high'), ('low')) a(v), (VALUES ('high'), ('low')) p(v))
 SELECT actual, predicted, (SELECT count(*) FROM test WHERE label = actual AND planted = predicted) AS n FROM pairs
 """

@@ -20,3 +20,14 @@ def range_grid(spark: SparkSession, start: int, end: int, name: str) -> DataFram
 def cached(df: DataFrame) -> DataFrame:
     """Keep a table for repeated passes; spills to disk rather than failing."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def input_state(spark: SparkSession, folder: str, table: str) -> tuple:
+    """What identifies a table's present content: application, path, and number, size and time of its files.
+
+    Only file listings are read. Results kept under this key are made anew when data is added.
+    """
+    path = f"{folder}/{table}.parquet"
+    files = spark.read.format("binaryFile").load(path)
+    state = files.agg(F.count("*"), F.sum("length"), F.max("modificationTime"), F.sum(F.hash("path"))).first()
+    return spark.sparkContext.applicationId, path, *state

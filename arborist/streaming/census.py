@@ -7,16 +7,10 @@ instead of adding to it, and readers take, for each key, the row of the
 latest micro-batch. Restarting a stopped job resumes from the checkpoint
 with nothing lost or counted twice.
 
-State:
-
-* survey lines: every line_id ever seen (exact de-duplication with no
-  watermark, because a copy may arrive any time later and late lines must
-  count); keep the state store on RocksDB at scale.
-* scoring requests: request_id plus its arrival time under a watermark on
-  arrival time. Retries are exact copies, so the key includes the event time
-  and the state of old arrivals is dropped once the watermark passes them.
-* hourly volume: as above on request time, plus one count per open hour
-  window, dropped when the watermark passes the window.
+State: every line_id or request_id ever seen, and the counts themselves.
+Files may arrive in any order and copies any time later, so there is no
+watermark that could drop them. The state lives in RocksDB, on the executors'
+disks, not in their memory.
 """
 
 from __future__ import annotations
@@ -32,8 +26,12 @@ from arborist.session import fresh_path
 BATCH_COLUMN = "micro_batch"
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """A parquet file stream; the schema is taken from the files' footers."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -90,22 +88,22 @@ def stream_census_class_counts(spark: SparkSession, folder: str, out: str | None
 # ---------------------------------------------------------------- request scoring
 
 def start_request_scoring(spark: SparkSession, source: str, model: TreeModel, book: census.Codebook, out: str,
-                          retry_window: str = "3 days", available_now: bool = True,
-                          max_files: int | None = None) -> StreamingQuery:
+                          available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Score requests as they arrive with an already fitted model, each request once.
 
     Predictions go to ``out/predictions``, unscorable requests with their
     reason to ``out/rejected``.
     """
-    reqs = _stream(spark, source, max_files).withWatermark("received_at", retry_window)
-    once = reqs.dropDuplicates(["request_id", "received_at"])
+    once = _stream(spark, source, max_files).dropDuplicates(["request_id"])
     records = census.request_records(once, book)
 
     def write(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
         ok = census.scorable(df, model.spec)
         _write_batch(census.score_requests(model, df.where(ok)), f"{out}/predictions", batch_id)
         rejected = df.where(~ok).select("request_id", "client", census.rejection_reason(model.spec).alias("reason"))
         _write_batch(rejected, f"{out}/rejected", batch_id)
+        df.unpersist()
 
     writer = records.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -129,15 +127,10 @@ def stream_census_requests_scoring(spark: SparkSession, folder: str, out: str |
 
 # ---------------------------------------------------------------- hourly volume
 
-def start_hourly_volume(spark: SparkSession, source: str, out: str, lateness: str = "4 days",
+def start_hourly_volume(spark: SparkSession, source: str, out: str,
                         available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
-    """Distinct requests per client and UTC hour of request time, late arrivals included.
-
-    The watermark on request time allows the largest arrival delay (three
-    days) with a margin; windows and retry keys older than it leave the state.
-    """
-    reqs = _stream(spark, source, max_files).withWatermark("requested_at", lateness)
-    once = reqs.dropDuplicates(["request_id", "requested_at"])
+    """Distinct requests per client and UTC hour of request time, late arrivals included."""
+    once = _stream(spark, source, max_files).dropDuplicates(["request_id"])
     counts = once.groupBy("client", F.window("requested_at", "1 hour")).agg(F.count(F.lit(1)).alias("requests"))
     counts = counts.select("client", F.col("window.start").alias("window_start"), "requests")
     writer = (

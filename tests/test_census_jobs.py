@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+import time
 import re
 import shutil
 import tempfile
@@ -251,11 +252,10 @@ def test_unknown_excluded_field_fails(spark, sf):
 
 
 def test_unlabeled_record_with_integer_numbers(spark, sf):
-    # A made-up survey record with integer numbers and categories the training data never saw.
-    record = {"age": 50, "workclass": "Private", "fnlwgt": 220931, "education": "Bachelors", "education-num": 13,
-              "marital-status": "Married-civ-spouse", "occupation": "Prof-specialty", "relationship": "Not-in-family",
-              "race": "White", "sex": "Male", "capital-gain": 10, "capital-loss": 0, "hours-per-week": 43,
-              "native-country": "United-States"}
+    # Made up for this test; "Barge" is no work class of the training data.
+    record = {"age": 31, "workclass": "Barge", "fnlwgt": 100000, "education": "Masters", "education-num": 14,
+              "marital-status": "Divorced", "occupation": "Sales", "relationship": "Unmarried", "race": "Other",
+              "sex": "Female", "capital-gain": 0, "capital-loss": 5, "hours-per-week": 20, "native-country": "Canada"}
     row = census.score_record(spark, sf, record).first()
     assert row["predicted_label"] in census.LABELS and 0.0 <= row["p_high"] <= 1.0
     assert sum(row["probability"]) == pytest.approx(1.0)
@@ -381,3 +381,26 @@ def test_forest_jobs_write_every_report(spark, tiny, tmp_path):
     rules = spark.read.parquet(os.path.join(nb, "rules"))
     assert rules.select("tree_id").distinct().count() == 20
     assert spark.read.parquet(os.path.join(nb, "importances")).count() == 14
+
+
+def test_requests_that_arrive_newest_first_all_count(spark, tiny, tmp_path):
+    requests = spark.read.parquet(os.path.join(tiny, "census_requests.parquet")).distinct()
+    month = F.month("received_at")
+    for m in sorted((r[0] for r in requests.select(month).distinct().collect()), reverse=True):
+        requests.where(month == m).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        # The stream takes the oldest file first, so later months go in first.
+        time.sleep(0.02)
+    query = census_stream.start_hourly_volume(spark, str(tmp_path / "in"), str(tmp_path / "out"), max_files=1)
+    query.awaitTermination()
+    found = census_stream.read_hourly_volume(spark, str(tmp_path / "out")).agg(F.sum("requests")).first()[0]
+    assert found == requests.select("request_id").distinct().count()
+
+
+def test_added_lines_reach_every_query(spark, tiny, tmp_path):
+    lines = spark.read.parquet(os.path.join(tiny, "census_lines.parquet"))
+    lines.where("line_id % 2 = 0").write.parquet(str(tmp_path / "census_lines.parquet"))
+    spark.read.parquet(os.path.join(tiny, "census_fields.parquet")).write.parquet(str(tmp_path / "census_fields.parquet"))
+    folder = str(tmp_path)
+    before = census.census_class_balance(spark, folder).collect()
+    lines.where("line_id % 2 = 1").write.mode("append").parquet(str(tmp_path / "census_lines.parquet"))
+    assert sum(r["n"] for r in census.census_class_balance(spark, folder).collect()) > sum(r["n"] for r in before)
