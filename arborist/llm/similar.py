@@ -10,6 +10,12 @@ The order is that of a 64-bit hash, in effect a random one. Of the first
 PREFIX shingles of two documents' union, each lies in both with a chance of
 their similarity, so at 0.75 no shared one has a chance of 0.25 ** 32, below
 that of a hash collision.
+
+A shingle in many groups would pair all of them. These groups meet only the
+text with most copies, which joins a text to its many variants. What may still
+be missing are links between documents that share frequent shingles alone and
+lie in different components; a second prefix join finds them, with the whole
+sets in order of frequency, rarest first.
 """
 
 from __future__ import annotations
@@ -29,10 +35,8 @@ from arborist.llm.words import mix, split_words
 PREFIX = 32
 #: Fewest shared prefix shingles of similar documents; at 0.75, fewer have a chance of about 1e-9.
 LEAST_SHARED = 8
-#: Groups with a common shingle that are paired with each other; larger lists go by their leaders.
+#: Groups with a common shingle that are paired with each other; in larger lists they meet a leader first.
 LIST = 24
-#: So many first shingles of a group also lead it to a leader by chance, if their lists are long.
-CHANCES = 8
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -78,46 +82,45 @@ def set_prefixes(docs: DataFrame, size: int) -> DataFrame:
     )
 
 
-def group_pairs(groups: DataFrame, percent: int) -> DataFrame:
+def group_tokens(groups: DataFrame) -> DataFrame:
+    """The prefix shingles that several groups have: token, length (how many groups), id, n_shingles, copies."""
+    tokens = groups.select("id", "n_shingles", "copies", F.explode("prefix").alias("token"))
+    lists = tokens.groupBy("token").agg(F.count("*").alias("length")).where("length > 1")
+    return stored(tokens.join(lists, "token"), "tokens")
+
+
+def group_pairs(groups: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """Pairs of groups that may hold similar documents: (a, b, shared), a < b.
 
     `groups` has id, n_shingles, prefix and copies.
     """
-    tokens = groups.select("id", "n_shingles", "copies", F.posexplode("prefix").alias("place", "token"))
-    lists = tokens.groupBy("token").agg(F.count("*").alias("length")).where("length > 1")
-    tokens = stored(tokens.join(lists, "token"), "tokens")
     short = tokens.where(F.col("length") <= LIST).select("token", "id", "n_shingles")
     other = short.select("token", F.col("id").alias("b"), F.col("n_shingles").alias("b_size"))
     near = (F.col("n_shingles") * 100 >= F.col("b_size") * percent) & (F.col("b_size") * 100 >= F.col("n_shingles") * percent)
     pairs = short.join(other, "token").where((F.col("id") < F.col("b")) & near).select(F.col("id").alias("a"), "b")
 
     # In long lists, groups meet the text with most copies, from which variants are made, in their own and
-    # the next size classes; their first shingles also lead them to another group of their class by chance.
+    # the next size classes.
     long = tokens.where(F.col("length") > LIST).withColumn(
         "class", F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100 / percent)))
     )
-    group = F.struct("id", F.col("n_shingles").alias("b_size"))
     leaders = long.groupBy("token", "class").agg(
-        F.max_by(group, F.struct("copies", -F.col("id"))).alias("copied"),
-        F.min_by(group, F.xxhash64("token", "id")).alias("chance"),
+        F.max_by(F.struct(F.col("id").alias("b"), F.col("n_shingles").alias("b_size")), F.struct("copies", -F.col("id"))).alias("leader")
     )
-    copied = leaders.select(
-        "token", F.explode(F.array(F.col("class") - 1, F.col("class"), F.col("class") + 1)).alias("class"), "copied.*"
+    leaders = leaders.select(
+        "token", F.explode(F.array(F.col("class") - 1, F.col("class"), F.col("class") + 1)).alias("class"), "leader.*"
     )
-    chance = leaders.select("token", "class", "chance.*")
-    led = [
-        members.join(chosen.withColumnRenamed("id", "b"), ["token", "class"])
+    led = (
+        long.join(leaders, ["token", "class"])
         .where((F.col("id") != F.col("b")) & near)
         .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
-        for members, chosen in ((long, copied), (long.where(F.col("place") < CHANCES), chance))
-    ]
+    )
     prefixes = groups.select("id", "n_shingles", "prefix")
     sides = [prefixes.toDF(side, f"{side}_size", f"{side}_prefix") for side in "ab"]
     shared = F.size(F.array_intersect("a_prefix", "b_prefix"))
     enough = F.least(F.lit(LEAST_SHARED), F.ceil(F.least("a_size", "b_size") * percent / 100))
     return (
-        pairs.unionByName(led[0])
-        .unionByName(led[1])
+        pairs.unionByName(led)
         .distinct()
         .join(sides[0], "a")
         .join(sides[1], "b")
@@ -142,6 +145,70 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     return both.select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long")
 
 
+def whole_sets(texts: DataFrame, size: int) -> DataFrame:
+    """All shingles of texts (id, component, text): id, component, n_shingles, token."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            sets = shingle_sets([t.encode() for t in part["text"].to_pylist()], size)
+            counts = [len(s) for s in sets]
+            rows = pa.array(np.repeat(np.arange(len(sets)), counts))
+            yield pa.record_batch(
+                [
+                    part["id"].take(rows),
+                    part["component"].take(rows),
+                    pa.array(np.repeat(counts, counts).astype(np.int64)),
+                    pa.array(np.concatenate(sets).view(np.int64)),
+                ],
+                names=["id", "component", "n_shingles", "token"],
+            )
+
+    return texts.select("id", "component", "text").mapInArrow(
+        cut, "id long, component long, n_shingles long, token long"
+    )
+
+
+def pairs_across(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of different components that may be similar, from `whole_sets`.
+
+    With the rarest shingles first, similar sets share one of those that stand
+    before the last `percent` of either set.
+    """
+    counts = sets.groupBy("token").agg(F.count("*").alias("times")).where("times > 1")
+    common = sets.join(counts, "token").groupBy("id", "component", "n_shingles").agg(
+        F.array_sort(F.collect_list(F.struct("times", "token"))).alias("common")
+    )
+    # Shingles of no other document come first in the order, and lead nowhere.
+    own = F.col("n_shingles") - F.size("common")
+    length = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    first = common.withColumn("own", own).select(
+        "id", "component", "n_shingles", "own",
+        F.posexplode(F.slice("common", F.lit(1), F.greatest(length - own, F.lit(0)).cast("int"))).alias("place", "shingle"),
+    )
+    first = stored(
+        first.select("id", "component", "n_shingles", "shingle.token", (F.col("n_shingles") - F.col("own") - F.col("place")).alias("left")),
+        "frequent",
+    )
+    # Most documents with a shingle lie in one component; the others are compared with all.
+    main = (
+        first.groupBy("token", "component")
+        .agg(F.count("*").alias("times"))
+        .groupBy("token")
+        .agg(F.max_by("component", F.struct("times", "component")).alias("main"), F.count("*").alias("components"))
+        .where("components > 1")
+    )
+    others = first.join(main.select("token", "main"), "token").where("component <> main")
+    a, b = others.alias("a"), first.alias("b")
+    return (
+        a.join(b, F.col("a.token") == F.col("b.token"))
+        .where("a.component <> b.component AND (b.component = a.main OR a.id < b.id)")
+        .where(F.least("a.n_shingles", "b.n_shingles") * 100 >= F.greatest("a.n_shingles", "b.n_shingles") * percent)
+        .where(F.least("a.left", "b.left") * (100 + percent) >= (F.col("a.n_shingles") + F.col("b.n_shingles")) * percent)
+        .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
+        .distinct()
+    )
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """Components of near-duplicates: (doc_id, n_shingles, component_id).
 
@@ -168,8 +235,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     ).select("id", "member")
     grouped = stored(grouped, "grouped")
 
+    tokens = group_tokens(groups)
     between = (
-        group_pairs(groups, percent)
+        group_pairs(groups, tokens, percent)
         .join(grouped.toDF("a", "a_member"), "a")
         .join(grouped.toDF("b", "b_member"), "b")
         .select(F.col("a_member").alias("a"), F.col("b_member").alias("b"), "shared")
@@ -193,6 +261,18 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
         .where(F.coalesce("a_component", "a") != F.coalesce("b_component", "b"))
     )
     links = verified(open_pairs, texts, size, percent).unionByName(first.toDF("a", "b"))
+    components = stored(connected_components(links), "components")
+
+    # Only groups with enough frequent shingles can have a similar one that they share no rarer shingle with.
+    enough = F.least(F.lit(LEAST_SHARED), F.ceil(F.col("n_shingles") * percent * percent / 10_000))
+    frequent = tokens.where(F.col("length") > LIST).groupBy("id", "n_shingles").agg(F.count("*").alias("times"))
+    left = frequent.where(F.col("times") >= enough).select("id").join(grouped, "id").select(F.col("member").alias("node"))
+    left = left.join(components, "node", "left").select(
+        F.col("node").alias("doc_id"), F.col("node").alias("id"), F.coalesce("component", "node").alias("component")
+    )
+    left = stored(docs.join(left, "doc_id").dropDuplicates(["doc_id"]), "left")
+    across = stored(pairs_across(stored(whole_sets(left, size), "sets"), percent), "across")
+    links = verified(across, left.select("id", "text"), size, percent).unionByName(components.toDF("a", "b"))
     components = connected_components(links)
 
     found = members.select("n_shingles", "fingerprint", "id").join(components.withColumnRenamed("node", "id"), "id", "left")

@@ -65,9 +65,10 @@ def test_all_copies_of_repeated_bytes_go(corpus):
     assert all(bytes(r.kept).decode() is not None for r in whole)
 
 
-def test_near_duplicates_are_those_of_all_pairs(corpus):
+def components_of_all_pairs(rows):
+    """Shingle count and component of each text, every pair compared."""
     sets = {}
-    for doc_id, text in texts():
+    for doc_id, text in rows:
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[doc_id] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
     root = {i: i for i in sets}
@@ -75,8 +76,22 @@ def test_near_duplicates_are_those_of_all_pairs(corpus):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             low, high = sorted((root[a], root[b]))
             root = {i: low if r == high else r for i, r in root.items()}
+    return {i: (len(s), root[i]) for i, s in sets.items()}
+
+
+def test_near_duplicates_are_those_of_all_pairs(corpus):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(corpus(texts())).collect()}
-    assert found == {i: (len(s), root[i]) for i, s in sets.items()}
+    assert found == components_of_all_pairs(texts())
+
+
+def test_near_duplicates_made_of_frequent_passages_are_found(corpus):
+    """Made-up texts put together from a few passages, so that each of their shingles is in many of them."""
+    rng = random.Random(11)
+    passages = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(30)) for _ in range(12)]
+    rows = [(i, " ".join(passages[k] for k in sorted(rng.sample(range(12), rng.randint(5, 8))))) for i in range(260)]
+    expected = components_of_all_pairs(rows)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(corpus(rows)).collect()}
+    assert found == expected and 1 < len({c for _, c in expected.values()}) < len(rows)
 
 
 def test_empty_tables_give_empty_results(corpus):
