@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from contextlib import contextmanager
 
@@ -232,32 +233,26 @@ def feature_importances(spark: SparkSession, model: TreeModel) -> DataFrame:
     return spark.createDataFrame(importance_rows(list(vec), list(model.spec.features)), schema)
 
 
-MAX_GRID = 10_000
-
-
 def counterfactual_scores(
     model: TreeModel,
     rows: DataFrame,
     grids: Mapping[str, Sequence[str]],
     key: str,
     target_label: str,
-    max_grid: int = MAX_GRID,
 ) -> DataFrame:
     """Score every row again once per (field, grid value), the field set to the value.
 
-    Each input row fans out with one ``explode`` over a literal array of
+    Each input row fans out with one ``explode`` over a constant array of
     (field, value) pairs taken from the fitted dictionaries, so no join is
     needed, and the whole fan-out is scored in a single pass of the model.
     Output: key, field, value, p_<target> probability and predicted_label.
 
-    The output has rows x grid values; a grid larger than ``max_grid`` is
-    refused rather than cut, so pass a smaller grid of your own.
+    The output has rows x grid values. The grid travels as one JSON constant,
+    so the plan stays small however many values it has.
     """
-    size = sum(len(v) for v in grids.values())
-    if size > max_grid:
-        raise ValueError(f"grid of {size} values exceeds max_grid={max_grid}; pass a smaller grid")
-    pairs = [F.struct(F.lit(f).alias("field"), F.lit(v).alias("value")) for f, vals in grids.items() for v in vals]
-    fanned = rows.select("*", F.explode(F.array(*pairs)).alias("_cf"))
+    pairs = json.dumps([{"field": f, "value": v} for f, values in grids.items() for v in values])
+    grid = F.from_json(F.lit(pairs), "array<struct<field: string, value: string>>")
+    fanned = rows.select("*", F.explode(grid).alias("_cf"))
     replaced = fanned.select(
         *[
             (F.when(F.col("_cf.field") == F.lit(c), F.col("_cf.value")).otherwise(F.col(c)).alias(c) if c in grids else F.col(c))

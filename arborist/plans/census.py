@@ -594,6 +594,7 @@ def census_forest_size_sweep(spark: SparkSession, folder: str, sizes: Sequence[i
     data = spread(stages.transform(train).select("features", "indexedLabel")).persist(StorageLevel.MEMORY_AND_DISK)
     models, seconds = {}, {}
     try:
+        data.count()  # fills the cache, so that no fit is timed with it
         for n in sizes:
             start = time.perf_counter()
             models[n] = RandomForestClassifier(

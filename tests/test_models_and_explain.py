@@ -182,9 +182,11 @@ def test_persisted_node_format_is_pinned(spark, height_tree):
     assert len(leaves) == 3 and all(n["gain"] is None and n["feature_index"] is None for n in leaves)
 
 
-def test_oversized_counterfactual_grid_is_refused(spark, height_tree, heights):
-    with pytest.raises(ValueError):
-        explain.counterfactual_scores(height_tree, heights, {"height": [str(i) for i in range(11)]}, "height", "table", max_grid=10)
+def test_counterfactual_grid_may_have_many_values(spark, height_tree, heights):
+    values = [str(i) for i in range(10_001)]
+    scores = explain.counterfactual_scores(height_tree, heights.limit(2), {"height": values}, "shape", "table")
+    assert scores.count() == 2 * len(values)
+    assert scores.select("value").distinct().count() == len(values)
 
 
 def test_saved_model_scores_like_the_fitted_one(spark, height_tree, heights):
