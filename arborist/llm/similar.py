@@ -100,7 +100,7 @@ def group_pairs(groups: DataFrame, tokens: DataFrame, percent: int) -> DataFrame
     pairs = short.join(other, "token").where((F.col("id") < F.col("b")) & near).select(F.col("id").alias("a"), "b")
 
     # In long lists, groups meet the text with most copies, from which variants are made, in their own and
-    # the next size classes.
+    # the next size classes. Variants meet it in many lists; what shares a passage with it does in few.
     long = tokens.where(F.col("length") > LIST).withColumn(
         "class", F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100 / percent)))
     )
@@ -113,7 +113,10 @@ def group_pairs(groups: DataFrame, tokens: DataFrame, percent: int) -> DataFrame
     led = (
         long.join(leaders, ["token", "class"])
         .where((F.col("id") != F.col("b")) & near)
-        .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
+        .groupBy(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
+        .agg(F.count("*").alias("times"), F.min(F.least("n_shingles", "b_size")).alias("size"))
+        .where(F.col("times") >= F.least(F.lit(LEAST_SHARED), F.ceil(F.col("size") * percent / 100)))
+        .select("a", "b")
     )
     prefixes = groups.select("id", "n_shingles", "prefix")
     sides = [prefixes.toDF(side, f"{side}_size", f"{side}_prefix") for side in "ab"]
