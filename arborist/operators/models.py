@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arborist.operators import features as feat
-from arborist.operators.prepare import spread
+from arborist.operators.prepare import deal_by_key
 from arborist.spec import FeatureSpec
 
 
@@ -82,10 +82,11 @@ def load_tree_model(spark: SparkSession, path: str) -> TreeModel:
     return TreeModel(spec, PipelineModel(pipeline.stages[:-1]), pipeline.stages[-1], list(meta["labels"]))
 
 
-def _fit_rows(train: DataFrame, spec: FeatureSpec, label_col: str) -> DataFrame:
-    """Only the columns a fit reads (features, label), spread over the cluster when under-split."""
-    needed = list(spec.features) + [c for c in (spec.label, label_col) if c and c in train.columns]
-    return spread(train.select(*dict.fromkeys(needed)))
+def _fit_rows(train: DataFrame, spec: FeatureSpec, label_col: str, key: str | None) -> DataFrame:
+    """Only the columns a fit reads (features, label), dealt by ``key`` if there is one."""
+    needed = list(spec.features) + [c for c in (spec.label, label_col, key) if c and c in train.columns]
+    rows = train.select(*dict.fromkeys(needed))
+    return deal_by_key(rows, key) if key else rows
 
 
 def fit_tree(
@@ -99,13 +100,17 @@ def fit_tree(
     stages: PipelineModel | None = None,
     labels: list[str] | None = None,
     label_col: str = "indexedLabel",
+    key: str | None = None,
 ) -> TreeModel:
     """Fit one classification tree; ``max_bins`` grows to fit every categorical feature.
 
+    ``key`` names the rows' unique key; with it the same rows and seed give the
+    same tree on any cluster (see ``deal_by_key``).
+
     The training rows are persisted for the whole fit, so the dictionary fits
     and the tree's passes read them once instead of recomputing their lineage.
     """
-    train = _fit_rows(train, spec, label_col).persist(StorageLevel.MEMORY_AND_DISK)
+    train = _fit_rows(train, spec, label_col, key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stages = stages or feat.featurizer(spec, train, handle_invalid)
         labels = labels or feat.label_values(stages)
@@ -134,6 +139,7 @@ def fit_forest(
     handle_invalid: str = "keep",
     feature_subset: str = "auto",
     memory_mb: int = 1024,
+    key: str | None = None,
 ) -> TreeModel:
     """Fit a bagged forest (bootstrap rows, per-node feature subsets).
 
@@ -141,10 +147,11 @@ def fit_forest(
     splits more nodes per pass over the data. Node ids are cached between
     levels so deep trees do not re-walk every tree for every row.
 
-    The same seed gives a different forest under a different partitioning of
-    the input, so forest outputs are reproducible per input layout only.
+    Bootstrap samples depend on the layout of the input. With ``key``, the rows'
+    unique key, the same rows and seed give the same forest on any cluster
+    (see ``deal_by_key``); without it, only for the same layout.
     """
-    train = _fit_rows(train, spec, "indexedLabel").persist(StorageLevel.MEMORY_AND_DISK)
+    train = _fit_rows(train, spec, "indexedLabel", key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stages = feat.featurizer(spec, train, handle_invalid)
         labels = feat.label_values(stages)

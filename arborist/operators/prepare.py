@@ -97,15 +97,25 @@ def one_row_per_key(df: DataFrame, *keys: str) -> DataFrame:
     return df.distinct()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a table over the cluster when it has fewer partitions than cores.
+def spread(table: DataFrame) -> DataFrame:
+    """Round-robin a table read straight from files over the cluster when it has fewer splits than cores.
 
-    A large input already has many splits and passes through unchanged; a
-    small one (a single file or row group, or a shuffle that adaptive
-    execution coalesced) would otherwise keep every later pass, such as a
-    tree fit's, on one task.
+    Meant for such scans only: their splits are known without running a job.
+    A large input passes through unchanged; a single small file would keep
+    the parsing that follows on one task.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    target = table.sparkSession.sparkContext.defaultParallelism
+    if table.rdd.getNumPartitions() < target:
+        return table.repartition(target)
+    return table
+
+
+def deal_by_key(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Deal rows by a hash of their unique key, in key order within each partition.
+
+    The layout then depends on the data and on ``partitions`` (by default
+    ``spark.sql.shuffle.partitions``), not on the size of the cluster, so what
+    samples by partition, such as a forest's bootstrap, repeats exactly.
+    """
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, key).sortWithinPartitions(key)

@@ -28,7 +28,8 @@ from pyspark.sql import types as T
 from arborist.operators import evaluate, explain, profile
 from arborist.operators import features as feat
 from arborist.operators.models import TreeModel, class_probability, expand_scores, fit_forest, fit_tree, load_tree_model
-from arborist.operators.prepare import one_row_per_key, spread
+from arborist.operators.prepare import deal_by_key, one_row_per_key, spread
+from arborist.operators.split import hash_split
 from arborist.session import fresh_path
 from arborist.sources.csv import piece_count, split_delimited
 from arborist.sources.tables import input_state
@@ -45,7 +46,7 @@ PD_FIELDS = ("education", "marital-status")
 N_FIELDS = 15
 
 
-# Tables that grow with the data; they are spread over the cluster when under-split.
+# Tables that grow with the data; their scans are spread over the cluster when under-split.
 _LARGE = ("census_lines", "census_requests")
 
 
@@ -415,9 +416,9 @@ def fitted(spark: SparkSession, folder: str, settings=TREE) -> FittedModel:
         spec = book.spec(excluded)
         train = _train(spark, folder)
         if forest:
-            model = fit_forest(train, spec, num_trees=trees, max_depth=depth, max_bins=bins, seed=1)
+            model = fit_forest(train, spec, num_trees=trees, max_depth=depth, max_bins=bins, seed=1, key="line_id")
         else:
-            model = fit_tree(train, spec, max_depth=depth, max_bins=bins, seed=1)
+            model = fit_tree(train, spec, max_depth=depth, max_bins=bins, seed=1, key="line_id")
         return FittedModel(model, book, folder)
 
     return _cached(spark, folder, kind, build)
@@ -542,40 +543,42 @@ def census_tree_forest_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def census_tree_depth_sweep(spark: SparkSession, folder: str, depths: Sequence[int] = tuple(range(1, 11))) -> DataFrame:
-    """Test error of the census tree at each maximum depth, to choose the depth the jobs use.
+    """Error of the census tree at each maximum depth, to choose the depth the jobs use.
 
-    The dictionaries are fitted once; one persisted training input feeds a
-    multi-model fit (one tree per depth), and all trees score the test records
+    A fifth of the train records, by hash of line_id, is held out and scored;
+    the test records take no part in the choice. The dictionaries are fitted once; one persisted training input feeds a
+    multi-model fit (one tree per depth), and all trees score the held-out records
     in a single projection followed by one aggregate.
-    Output: max_depth, nodes, test_records, correct, accuracy, test_error.
+    Output: max_depth, nodes, held_out_records, correct, accuracy, error.
     """
     book = read_codebook(spark, folder)
     spec = book.spec()
-    train = _train(spark, folder)
+    sides = hash_split(_train(spark, folder), "line_id", 0.8, seed=100, column="_side")
+    train = sides.where("_side = 'train'")
     stages = feat.featurizer(spec, train)
     bins = feat.bins_needed(feat.category_labels(stages), 42)
-    data = spread(stages.transform(train).select("features", "indexedLabel")).persist(StorageLevel.MEMORY_AND_DISK)
+    data = deal_by_key(stages.transform(train).select("line_id", "features", "indexedLabel"), "line_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tree = DecisionTreeClassifier(labelCol="indexedLabel", featuresCol="features", maxBins=bins, seed=1)
         fitted_models = dict(tree.fitMultiple(data, [{tree.maxDepth: d} for d in depths]))
     finally:
         data.unpersist()
-    scored = feat.relax_label_indexer(stages).transform(_test(spark, folder)).select("features", "indexedLabel")
+    scored = feat.relax_label_indexer(stages).transform(sides.where("_side = 'test'")).select("features", "indexedLabel")
     for i, d in enumerate(depths):
         m = fitted_models[i]
         m.setPredictionCol(f"_p{d}").setRawPredictionCol(f"_r{d}").setProbabilityCol(f"_q{d}")
         scored = m.transform(scored).drop(f"_r{d}", f"_q{d}")
     sums = scored.agg(
-        F.count(F.lit(1)).alias("test_records"),
+        F.count(F.lit(1)).alias("held_out_records"),
         *[F.coalesce(F.sum((F.col(f"_p{d}") == F.col("indexedLabel")).cast("long")), F.lit(0)).alias(f"_c{d}") for d in depths],
     )
     rows = [
         F.struct(F.lit(d).alias("max_depth"), F.lit(int(fitted_models[i].numNodes)).alias("nodes"), F.col(f"_c{d}").alias("correct"))
         for i, d in enumerate(depths)
     ]
-    long = sums.select("test_records", F.explode(F.array(*rows)).alias("_d")).select("_d.max_depth", "_d.nodes", "test_records", "_d.correct")
-    acc = F.try_divide(F.col("correct").cast("double"), F.col("test_records"))
-    return long.select("max_depth", "nodes", "test_records", "correct", acc.alias("accuracy"), (F.lit(1.0) - acc).alias("test_error"))
+    long = sums.select("held_out_records", F.explode(F.array(*rows)).alias("_d")).select("_d.max_depth", "_d.nodes", "held_out_records", "_d.correct")
+    acc = F.try_divide(F.col("correct").cast("double"), F.col("held_out_records"))
+    return long.select("max_depth", "nodes", "held_out_records", "correct", acc.alias("accuracy"), (F.lit(1.0) - acc).alias("error"))
 
 
 def census_forest_size_sweep(spark: SparkSession, folder: str, sizes: Sequence[int] = (10, 20, 50, 100)) -> DataFrame:
@@ -591,7 +594,7 @@ def census_forest_size_sweep(spark: SparkSession, folder: str, sizes: Sequence[i
     train = _train(spark, folder)
     stages = feat.featurizer(spec, train)
     bins = feat.bins_needed(feat.category_labels(stages), 100)
-    data = spread(stages.transform(train).select("features", "indexedLabel")).persist(StorageLevel.MEMORY_AND_DISK)
+    data = deal_by_key(stages.transform(train).select("line_id", "features", "indexedLabel"), "line_id").persist(StorageLevel.MEMORY_AND_DISK)
     models, seconds = {}, {}
     try:
         data.count()  # fills the cache, so that no fit is timed with it
@@ -696,17 +699,18 @@ def census_leaf_support(spark: SparkSession, folder: str) -> DataFrame:
     fm = fitted(spark, folder, TREE)
     rules = _rules(spark, folder, TREE).select("leaf_index", "rule", "prediction")
     recs = valid_records(spark, folder)
-    scored = fm.model.score(recs).select("batch", "label", "leaf")
-    per_leaf = scored.groupBy("leaf").agg(
-        F.sum((F.col("batch") == "train").cast("long")).alias("train_rows"),
-        F.sum(((F.col("batch") == "train") & (F.col("label") == HIGH)).cast("long")).alias("train_high"),
-        F.sum((F.col("batch") == "test").cast("long")).alias("test_rows"),
+    # One pass over the records; what follows has a few rows per leaf.
+    counts = fm.model.score(recs).groupBy("leaf", "batch", "label").agg(F.count(F.lit(1)).alias("n"))
+    train, test = F.col("batch") == "train", F.col("batch") == "test"
+    judged = counts.join(F.broadcast(rules.select(F.col("leaf_index").alias("leaf"), "prediction")), "leaf")
+    per_leaf = judged.groupBy("leaf").agg(
+        F.sum(F.when(train, F.col("n"))).alias("train_rows"),
+        F.sum(F.when(train & (F.col("label") == HIGH), F.col("n"))).alias("train_high"),
+        F.sum(F.when(test, F.col("n"))).alias("test_rows"),
+        F.sum(F.when(test & (F.col("label") == F.col("prediction")), F.col("n"))).alias("test_correct"),
     )
-    correct = scored.where(F.col("batch") == "test").join(F.broadcast(rules.withColumnRenamed("leaf_index", "leaf")), "leaf")
-    correct = correct.groupBy("leaf").agg(F.sum((F.col("label") == F.col("prediction")).cast("long")).alias("test_correct"))
     return (
         F.broadcast(rules).join(per_leaf, rules["leaf_index"] == per_leaf["leaf"], "left")
-        .join(correct, "leaf", "left")
         .select(
             "rule",
             F.coalesce("train_rows", F.lit(0)).alias("train_rows"),
@@ -770,6 +774,7 @@ def surrogate(spark: SparkSession, folder: str) -> FittedModel:
         model = fit_tree(
             train, forest.model.spec, max_depth=5, max_bins=42, seed=1,
             stages=forest.model.stages, labels=forest.model.labels, label_col="surrogate_label",
+            key="line_id",
         )
         return FittedModel(model, forest.book, folder)
 

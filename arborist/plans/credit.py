@@ -109,7 +109,7 @@ def credit_model(spark: SparkSession, folder: str) -> tuple[TreeModel, DataFrame
     key = input_state(spark, folder, "credit_clients")
     rows = _eligible(split_clients(spark, folder))
     if key not in _FITTED:
-        _FITTED[key] = fit_tree(rows.where(F.col("split") == "train"), SPEC, max_depth=5, max_bins=32, seed=1)
+        _FITTED[key] = fit_tree(rows.where(F.col("split") == "train"), SPEC, max_depth=5, max_bins=32, seed=1, key="ID")
     return _FITTED[key], rows
 
 

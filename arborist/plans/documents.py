@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from arborist.operators.models import fit_tree
 from arborist.operators.prepare import spread
 from arborist.operators.split import hash_split
+from arborist.session import written
 from arborist.spec import FeatureSpec
 
 SPEC = FeatureSpec(label="quality_text", continuous=("length", "words", "distinct_ratio", "symbol_ratio"))
@@ -62,7 +63,7 @@ def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted quality flag of every test document from a depth-3 gini tree."""
-    rows = hash_split(labelled_documents(spark, folder), "doc_id", 0.8, seed=100)
-    model = fit_tree(rows.where(F.col("split") == "train"), SPEC, max_depth=3, max_bins=32, seed=1)
+    rows = written(hash_split(labelled_documents(spark, folder), "doc_id", 0.8, seed=100), "document-statistics")
+    model = fit_tree(rows.where(F.col("split") == "train"), SPEC, max_depth=3, max_bins=32, seed=1, key="doc_id")
     scored = model.score(rows.where(F.col("split") == "test"))
     return scored.select("doc_id", "quality", F.col("predicted_label").cast("int").alias("predicted"))

@@ -6,6 +6,7 @@ of the id, and classified into table, chair or kids_chair.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from arborist.operators import evaluate, explain
 from arborist.operators import features as feat
 from arborist.operators.models import TreeModel, fit_tree
-from arborist.operators.prepare import one_row_per_key
-from arborist.operators.split import hash_split, stratified_split
+from arborist.operators.prepare import deal_by_key, one_row_per_key
+from arborist.operators.split import except_remainder, hash_split, stratified_split
 from arborist.session import fresh_path
 from arborist.sources.tables import input_state, range_grid
 from arborist.spec import FeatureSpec
@@ -53,8 +54,7 @@ def furniture_stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 def furniture_split_except_remainder(spark: SparkSession, folder: str) -> DataFrame:
     """The classic sample-then-except test set: distinct triples never sampled into train."""
     split = split_pieces(spark, folder)
-    cols = ["height", "hand_rest", "shape"]
-    return split.select(*cols).subtract(split.where(F.col("split") == "train").select(*cols))
+    return except_remainder(split, split.where(F.col("split") == "train"), ["height", "hand_rest", "shape"])
 
 
 def furniture_height_by_shape(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +93,7 @@ def _height_model(spark: SparkSession, folder: str, stratified: bool) -> tuple[T
     if key not in _FITTED:
         stages = feat.featurizer(HEIGHT_SPEC, all_pieces)
         train = rows.where(F.col("split") == "train")
-        _FITTED[key] = fit_tree(train, HEIGHT_SPEC, max_depth=5, max_bins=32, seed=1, stages=stages)
+        _FITTED[key] = fit_tree(train, HEIGHT_SPEC, max_depth=5, max_bins=32, seed=1, stages=stages, key="piece_id")
     return _FITTED[key], rows
 
 
@@ -168,13 +168,17 @@ def _one_hot_model(spark: SparkSession, folder: str) -> tuple[TreeModel, DataFra
     key = (*input_state(spark, folder, "furniture_pieces"), "one_hot")
     rows = split_pieces(spark, folder).where(F.col("hand_rest").isNotNull())
     if key not in _FITTED:
-        train = rows.where(F.col("split") == "train")
-        indexer = StringIndexer(inputCol="hand_rest", outputCol="hand_rest__idx", handleInvalid="keep").fit(train)
-        encoder = OneHotEncoder(inputCols=["hand_rest__idx"], outputCols=["hand_rest__vec"], dropLast=True).fit(indexer.transform(train))
-        labeler = StringIndexer(inputCol="shape", outputCol="indexedLabel").fit(train)
-        stages = PipelineModel([indexer, encoder, labeler, VectorAssembler(inputCols=["hand_rest__vec"], outputCol="features")])
-        data = stages.transform(train).select("features", "indexedLabel")
-        clf = DecisionTreeClassifier(labelCol="indexedLabel", featuresCol="features", leafCol="leaf", maxDepth=5, maxBins=32, seed=1).fit(data)
+        train = rows.where(F.col("split") == "train").select("piece_id", "hand_rest", "shape")
+        train = deal_by_key(train, "piece_id").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            indexer = StringIndexer(inputCol="hand_rest", outputCol="hand_rest__idx", handleInvalid="keep").fit(train)
+            encoder = OneHotEncoder(inputCols=["hand_rest__idx"], outputCols=["hand_rest__vec"], dropLast=True).fit(indexer.transform(train))
+            labeler = StringIndexer(inputCol="shape", outputCol="indexedLabel").fit(train)
+            stages = PipelineModel([indexer, encoder, labeler, VectorAssembler(inputCols=["hand_rest__vec"], outputCol="features")])
+            data = stages.transform(train).select("features", "indexedLabel")
+            clf = DecisionTreeClassifier(labelCol="indexedLabel", featuresCol="features", leafCol="leaf", maxDepth=5, maxBins=32, seed=1).fit(data)
+        finally:
+            train.unpersist()
         values = list(indexer.labelsArray[0])
         slots = [f"hand_rest={v}" for v in values]
         spec = FeatureSpec(label="shape", continuous=tuple(slots))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from arborist.operators import evaluate
 from arborist.operators.models import fit_tree
 from arborist.operators.split import hash_split
+from arborist.session import written
 from arborist.spec import FeatureSpec
 
 SPEC = FeatureSpec(
@@ -81,9 +82,9 @@ def _filled(df: DataFrame) -> DataFrame:
 
 def order_risk_model(spark: SparkSession, folder: str):
     """Depth-5 gini tree (42 bins, seed 1) fitted on the train side with the planted label."""
-    rows = split_table(spark, folder)
+    rows = written(split_table(spark, folder), "order-risk")
     train = _filled(rows.where(F.col("split") == "train"))
-    return fit_tree(train, SPEC, max_depth=5, max_bins=42, seed=1), rows
+    return fit_tree(train, SPEC, max_depth=5, max_bins=42, seed=1, key="id"), rows
 
 
 def order_risk_entry(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from arborist.operators.split import hash_split
 from arborist.plans import census
 from arborist.streaming import census as census_stream
 
@@ -337,11 +338,13 @@ def test_confident_errors_are_the_most_confident_misclassifications(spark, sf):
     assert sum(abs(r["p_high"] - 0.5) > cutoff + 1e-12 for r in wrong) <= len(top)
 
 
-def test_depth_sweep(spark, sf, test_count):
+def test_depth_sweep(spark, sf):
+    train = census.valid_records(spark, sf).where("batch = 'train'")
+    held_out = hash_split(train, "line_id", 0.8, seed=100).where("split = 'test'").count()
     rows = sorted(census.census_tree_depth_sweep(spark, sf).collect(), key=lambda r: r["max_depth"])
     assert [r["max_depth"] for r in rows] == list(range(1, 11))
-    assert all(r["test_records"] == test_count and 0.0 <= r["accuracy"] <= 1.0 for r in rows)
-    assert all(r["accuracy"] == pytest.approx(r["correct"] / test_count) for r in rows)
+    assert all(r["held_out_records"] == held_out and 0.0 <= r["accuracy"] <= 1.0 for r in rows)
+    assert all(r["accuracy"] == pytest.approx(r["correct"] / held_out) for r in rows)
     assert all(a["nodes"] <= b["nodes"] for a, b in zip(rows, rows[1:]))
     assert rows[4]["accuracy"] >= 0.76
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arborist.operators import evaluate, explain, profile
-from arborist.operators.models import expand_scores, fit_tree
+from arborist.operators.models import expand_scores, fit_forest, fit_tree
 from arborist.sources.tables import range_grid
 from arborist.spec import FeatureSpec
 
@@ -203,7 +203,6 @@ def test_saved_model_scores_like_the_fitted_one(spark, height_tree, heights):
 
 
 def test_paths_of_a_model_larger_than_the_recursion_cap(spark, heights):
-    from arborist.operators.models import fit_forest
 
     forest = fit_forest(heights, HEIGHT_SPEC, num_trees=4, max_depth=3, seed=3)
     key = "spark.sql.cteRecursionRowLimit"
@@ -215,3 +214,12 @@ def test_paths_of_a_model_larger_than_the_recursion_cap(spark, heights):
         assert spark.conf.get(key) == "2"
     finally:
         spark.conf.set(key, before)
+
+
+def test_a_forest_does_not_depend_on_how_its_input_is_laid_out(spark):
+    rows = spark.range(600).selectExpr("id", "double(id * 37 % 101) AS x", "double(id * 53 % 89) AS z",
+                                       "IF(id * 37 % 101 + id % 7 > 55, 'a', 'b') AS y")
+    spec = FeatureSpec("y", continuous=("x", "z"))
+    forests = [fit_forest(rows.repartition(n), spec, num_trees=5, max_depth=4, key="id") for n in (2, 7)]
+    first, second = (f.classifier.toDebugString.split("\n", 1)[1] for f in forests)
+    assert first == second
