@@ -203,7 +203,6 @@ def test_saved_model_scores_like_the_fitted_one(spark, height_tree, heights):
 
 
 def test_paths_of_a_model_larger_than_the_recursion_cap(spark, heights):
-
     forest = fit_forest(heights, HEIGHT_SPEC, num_trees=4, max_depth=3, seed=3)
     key = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(key)
