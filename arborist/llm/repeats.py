@@ -101,7 +101,8 @@ def repeated_spans(
 
     `shared` has a row per segment: seed, content, mixed, doc_id, start,
     windows, and is read more than once. With `first_stays`, the first
-    occurrence, by doc_id and start, doesn't count as repeated.
+    occurrence, by doc_id and start, doesn't count as repeated. Without it, a
+    doc_id stands for one text, and `shared` has each place once.
     """
     place = F.struct("doc_id", "start")
     contents = shared.groupBy("seed", "content", "mixed", "windows").agg(
@@ -137,10 +138,12 @@ def repeated_spans(
                     names=["seed", "hash", "doc_id", "segment", "start", "copies"],
                 )
 
+    asked_for = docs.select("doc_id", "text").join(wanted, "doc_id")
+    if not first_stays:
+        # A repeated row would list, and so count, its windows again.
+        asked_for = asked_for.dropDuplicates(["doc_id"])
     listed = stored(
-        docs.select("doc_id", "text")
-        .join(wanted, "doc_id")
-        .mapInArrow(list_windows, "seed long, hash long, doc_id long, segment long, start long, copies long"),
+        asked_for.mapInArrow(list_windows, "seed long, hash long, doc_id long, segment long, start long, copies long"),
         "windows",
     )
     counted = [F.sum("copies").alias("all"), *([F.min(place).alias("first")] if first_stays else [])]

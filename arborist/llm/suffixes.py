@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arborist.functions.columns import document_key
 from arborist.llm.batches import text_slices
 from arborist.llm.repeats import PLACE, Segments, Windows, covered, cut_segments, repeated_spans, shared_segments
 from arborist.llm.storage import stored
@@ -160,18 +161,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 400, whole_character
     on the input, so every copy goes. With `whole_characters`, a character goes if
     any of its bytes does, and what remains is valid text. Returns (doc_id, kept, n_bytes, n_removed,
     n_spans): the remaining bytes, and how many maximal runs went. Null and
-    empty texts have no bytes; a repeated row counts as another document if its
-    doc_id differs; rows without a doc_id are kept whole. Other columns are
-    ignored.
+    empty texts have no bytes; rows that repeat a doc_id with its text count as
+    one document and return a row each, other texts of a doc_id are other
+    documents; rows without a doc_id are kept whole. Other columns are ignored.
     """
     shape = Windows(window, window // 2, min(GRAM, window // 2))
-    docs = docs.select("doc_id", "text")
-    segments = stored(repeated_segments(docs.where("doc_id IS NOT NULL"), shape), "segments")
-    shared = stored(
-        shared_segments(segments, "size(places)").select("seed", "content", "mixed", F.inline("places")), "shared"
-    )
+    docs = docs.select("doc_id", document_key().alias("key"), "text")
+    named = docs.where("doc_id IS NOT NULL").select(F.col("key").alias("doc_id"), "text")
+    segments = stored(repeated_segments(named, shape), "segments")
+    places = shared_segments(segments, "size(places)").select("seed", "content", "mixed", F.inline("places"))
+    # A repeated row has its segments at the same places, and is no copy of itself.
+    shared = stored(places.distinct(), "shared")
     spans = repeated_spans(
-        shared, docs, shape, lambda text: BYTE_CODES[np.frombuffer(text.encode(), np.uint8)], first_stays=False
+        shared, named, shape, lambda text: BYTE_CODES[np.frombuffer(text.encode(), np.uint8)], first_stays=False
     )
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +193,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 400, whole_character
                 names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"],
             )
 
-    return docs.join(spans, "doc_id", "left").mapInArrow(
+    return docs.join(spans.withColumnRenamed("doc_id", "key"), "key", "left").mapInArrow(
         remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
     )
 

@@ -65,6 +65,16 @@ def test_all_copies_of_repeated_bytes_go(corpus):
     assert all(bytes(r.kept).decode() is not None for r in whole)
 
 
+def test_repeated_rows_are_no_copies_of_themselves(corpus):
+    """Made-up texts: a row delivered twice keeps its text, while another text of its doc_id loses what they share."""
+    rng = random.Random(8)
+    own, other, shared = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(3))
+    rows = [(1, own), (1, own), (2, other + shared), (2, other + shared), (2, shared)]
+    found = sorted((r.doc_id, r.n_bytes, bytes(r.kept).decode()) for r in remove_repeated_passages(corpus(rows), 100).collect())
+    texts = [(1, own, own)] * 2 + [(2, other + shared, other)] * 2 + [(2, shared, "")]
+    assert found == sorted((i, len(text), kept) for i, text, kept in texts)
+
+
 def components_of_all_pairs(rows):
     """Shingle count and component of each text, every pair compared."""
     sets = {}
