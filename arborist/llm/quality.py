@@ -23,7 +23,7 @@ from arborist.llm.words import WHITE, split_words
 
 REPEAT_WINDOW = 5
 SIGNALS = (
-    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "upper_chars", "n_marks",
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "dup_line_words", "upper_chars", "n_marks",
 )
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 UPPER = np.isin(np.arange(256), range(65, 91))
@@ -37,6 +37,14 @@ def _per_text(flags: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return sums[text_starts[1:]] - sums[text_starts[:-1]]
 
 
+def _words_again(lines: list[bytes]) -> int:
+    """Words in lines that an earlier line equals."""
+    distinct = set(lines)
+    if len(distinct) == len(lines):
+        return 0
+    return sum(len(x.split()) for x in lines) - sum(len(x.split()) for x in distinct)
+
+
 def count_signals(texts: list[bytes]) -> list[np.ndarray]:
     """The SIGNALS of each text."""
     words = split_words(texts)
@@ -61,7 +69,7 @@ def count_signals(texts: list[bytes]) -> list[np.ndarray]:
         _per_text(SYMBOLS[data], bounds),
         np.array([len(x) - len(set(x)) for x in lines], np.int64),
         np.bincount(owner[covered], minlength=len(texts)),
-        np.array([len(x) for x in lines], np.int64),
+        np.array([_words_again(x) for x in lines], np.int64),
         _per_text(UPPER[data], bounds),
         _per_text(MARKS[data], bounds),
     ]
@@ -83,7 +91,6 @@ def rule_votes() -> dict[str, Column]:
     """Each rule's vote: bad beyond one bound, good within another, else it abstains."""
     words = F.greatest(F.col("n_words"), F.lit(1))
     characters = F.greatest(F.col("word_chars"), F.lit(1))
-    lines = F.greatest(F.col("n_lines"), F.lit(1))
 
     def vote(value: Column, good_to: float, bad_from: float) -> Column:
         return F.when(value >= bad_from, BAD).when(value <= good_to, GOOD).otherwise(ABSTAIN)
@@ -92,7 +99,8 @@ def rule_votes() -> dict[str, Column]:
         "long_enough": vote(-F.col("n_words"), -15, -9),
         "few_symbols": vote(F.col("n_symbols") / words, 0.05, 0.2),
         "few_repeated_words": vote(F.col("n_repeat_words") / words, 0.05, 0.2),
-        "few_repeated_lines": vote(F.col("n_dup_lines") / lines, 0.1, 0.3),
+        # By words, since one short line is a large share of the lines of a text that has few.
+        "few_repeated_lines": vote(F.col("dup_line_words") / words, 0.1, 0.3),
         "usual_word_length": vote(F.abs(F.col("word_chars") / words - 6.5), 2.5, 4.5),
         "few_capitals": vote(F.col("upper_chars") / characters, 0.15, 0.4),
         "few_exclamations": vote(F.col("n_marks") / words, 0.1, 0.5),

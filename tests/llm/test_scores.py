@@ -47,3 +47,14 @@ def test_quality_counts_and_verdicts(corpus):
     assert (odd.n_words, odd.word_chars, odd.n_dup_lines, odd.base_failed) == (4, 4, 1, True)
     assert found[103].n_repeat_words == 80 and found[102].n_symbols >= 3 * 70
     assert quality_verdicts(corpus([])).collect() == []
+
+
+def test_one_short_line_again_leaves_a_text_good_and_mostly_repeated_lines_do_not(corpus):
+    rng = random.Random(6)
+    rows = [(i, prose(rng, 9)) for i in range(60)]
+    rows.append((100, f"Read more\n{prose(rng, 9)}\nRead more"))
+    # Lines shorter than a repeated run of words, in a made-up text that is little else.
+    lines = [" ".join(rng.sample(WORDS, 4)) for _ in range(8)]
+    rows.append((101, "\n".join(rng.sample(lines * 4, 32))))
+    found = {r.doc_id: r for r in quality_verdicts(corpus(rows)).collect()}
+    assert found[100].n_dup_lines == 1 and found[100].kept and not found[101].kept
