@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arborist.functions.columns import document_key
 from arborist.llm.packing import pack_documents
 from arborist.llm.quality import quality_verdicts
 from arborist.llm.similar import similar_documents
@@ -22,29 +23,46 @@ from arborist.llm.toxicity import learn_toxicity, score_toxicity
 TOXIC_FROM = 0.7
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The texts with a key in place of doc_id, which may be missing or shared by several texts."""
+    return docs.select(document_key().alias("doc_id"), "text")
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose keys aren't the doc_id of a rejected one."""
+    keys = rejected.select(F.col("doc_id").alias("key"))
+    return docs.withColumn("key", document_key()).join(keys, "key", "left_anti").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity, learnt from the labels in `sf_dir`, is below TOXIC_FROM."""
-    toxic = score_toxicity(docs, learn_toxicity(spark, sf_dir)).where(F.col("score") >= TOXIC_FROM)
-    return docs.join(toxic.select("doc_id"), "doc_id", "left_anti")
+    return without(docs, score_toxicity(keyed(docs), learn_toxicity(spark, sf_dir)).where(F.col("score") >= TOXIC_FROM))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return docs.join(quality_verdicts(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    return without(docs, quality_verdicts(keyed(docs)).where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates, once if its row repeats."""
-    others = similar_documents(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    """The document with the smallest id of each group of near-duplicates, once if its row repeats.
+
+    One without an id stays only if no other of its group has one.
+    """
+    named = docs.withColumn("key", document_key())
+    groups = similar_documents(keyed(docs)).select(F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    first = groups.join(named.select("key", "doc_id"), "key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return named.join(first.select("first.key"), "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents without the passages that occur more than once."""
-    cut = remove_repeated_passages(docs, whole_characters=True).where("n_removed > 0")
-    cut = cut.select("doc_id", F.col("kept").cast("string").alias("kept"))
+    cut = remove_repeated_passages(keyed(docs), whole_characters=True).where("n_removed > 0")
+    cut = cut.select(F.col("doc_id").alias("key"), F.col("kept").cast("string").alias("kept")).dropDuplicates(["key"])
     text = F.coalesce("kept", "text")
-    return docs.join(cut, "doc_id", "left").withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
+    joined = docs.withColumn("key", document_key()).join(cut, "key", "left")
+    return joined.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
