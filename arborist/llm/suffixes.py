@@ -1,9 +1,10 @@
-"""Removing passages that occur more than once, found in suffix arrays.
+"""Removing passages that occur more than once.
 
 Every task cuts its texts into phrases at content-defined anchors and sorts
-the suffixes that start there. Equal passages are then neighbours, so a task
+the suffixes that start there. Equal segments are then neighbours, so a task
 reports each of them once with all its places, however many copies it has.
-What tasks report is matched across the corpus, to the byte.
+The order serves only that: which passages repeat is found by matching hashes
+of segments and windows across the corpus.
 
 The suffix array is built in linear time by grouping: suffixes are put
 together by their longest Lyndon prefix, groups are processed from the highest
