@@ -1,10 +1,9 @@
-"""Removing passages that repeat earlier ones, by relative Lempel-Ziv factors.
+"""Removing passages that repeat earlier ones, by matching blocks and windows.
 
-The corpus is its own reference, indexed as content-defined blocks. A document
-is parsed greedily against all of them: neighbouring blocks found earlier in
-the corpus join to one factor, as long as it can be. At a factor's ends,
-where only a part of a block repeats, the block's windows are looked up one by
-one. Factors of at least a window's length are duplicates.
+The corpus is its own reference, cut into content-defined blocks. Blocks that
+equal an earlier one are found by their hashes. Where only a part of a block
+repeats, at the ends of a passage, the block's windows are looked up one by
+one. What matches is merged to spans, and their words go.
 """
 
 from __future__ import annotations
