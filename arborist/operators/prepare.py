@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arborist.session import written
 from arborist.spec import FeatureSpec
 
 
@@ -72,6 +73,30 @@ def add_row_id(df: DataFrame, column: str = "row_id") -> DataFrame:
     return df.withColumn(column, F.monotonically_increasing_id())
 
 
+def number_rows(df: DataFrame, column: str, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+    """Number rows from 0, without gaps, in the given order and per value of the ``within`` columns.
+
+    A window over a whole table or a large group would put all of it in one
+    task. Here rows are dealt by range and numbered inside their partition,
+    and every partition then adds how many rows of the group come before it.
+    Only those counts, a few per partition, are gathered. Rows that are equal
+    in ``order`` come in any order, so end it with a key where that matters.
+    """
+    keys = [*within, *order]
+    dealt = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # The numbers depend on how rows were dealt, so that is written before it is used twice.
+    rows = written(add_row_id(dealt, column), "numbered").withColumn("_part", F.shiftright(column, 33))
+    held = rows.groupBy(*within, "_part").agg(F.min(column).alias("_low"), F.count("*").alias("_held"))
+    earlier = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    held = held.withColumn("_before", F.coalesce(F.sum("_held").over(earlier), F.lit(0)))
+    held = held.select("_part", "_low", "_before", *[F.col(c).alias(f"_{k}") for k, c in enumerate(within)])
+    same = F.col("_part") == F.col("_in")
+    for k, c in enumerate(within):
+        same &= F.col(c).eqNullSafe(F.col(f"_{k}"))
+    joined = rows.join(held.withColumnRenamed("_part", "_in"), same)
+    return joined.withColumn(column, F.col(column) - F.col("_low") + F.col("_before")).select(*df.columns, column)
+
+
 def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
     """Append rows by column name, keeping duplicates."""
     return a.unionByName(b)

@@ -113,3 +113,17 @@ def test_stratified_sample_is_the_train_side(spark):
     train = split.stratified_split(df, "id", "cls", {"a": 0.5, "b": 0.25}, seed=100).where("split = 'train'")
     assert sorted(r["id"] for r in sample.collect()) == sorted(r["id"] for r in train.collect())
     assert sample.where("cls = 'c'").count() == 0
+
+
+def test_rows_are_numbered_in_order_within_their_group(spark):
+    rows = [("a", k % 50, k) for k in range(400)] + [(None, 3, 1), (None, None, 2), ("b", 1, 1)]
+    df = spark.createDataFrame(rows, "g string, x int, y int").repartition(7)
+    found = prepare.number_rows(df, "place", [F.desc("x"), "y"], within=["g"]).collect()
+    expected = []
+    for group in ("a", None, "b"):
+        ordered = sorted((r for r in rows if r[0] == group), key=lambda r: (r[1] is None, -(r[1] or 0), r[2]))
+        expected += [(*r, k) for k, r in enumerate(ordered)]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+    everything = prepare.number_rows(df, "place", ["y"]).collect()
+    assert [r.y for r in sorted(everything, key=lambda r: r.place)] == sorted(r[2] for r in rows)
+    assert {r.place for r in everything} == set(range(len(rows)))
