@@ -75,7 +75,7 @@ def test_repeated_rows_are_no_copies_of_themselves(corpus):
     assert found == sorted((i, len(text), kept) for i, text, kept in texts)
 
 
-def components_of_all_pairs(rows):
+def components_of_all_pairs(rows, percent=75):
     """Shingle count and component of each text, every pair compared."""
     sets = {}
     for doc_id, text in rows:
@@ -83,7 +83,7 @@ def components_of_all_pairs(rows):
         sets[doc_id] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
     root = {i: i for i in sets}
     for a, b in combinations(sets, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((root[a], root[b]))
             root = {i: low if r == high else r for i, r in root.items()}
     return {i: (len(s), root[i]) for i, s in sets.items()}
