@@ -868,6 +868,11 @@ def rejection_reason(spec: FeatureSpec) -> Column:
     return reason
 
 
+def requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The scoring requests, retries counted once, with the survey's field names."""
+    return request_records(_requests(spark, folder), read_codebook(spark, folder))
+
+
 def census_request_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Feature vector of every scorable request, built with the training dictionaries."""
     fm = fitted(spark, folder, TREE)

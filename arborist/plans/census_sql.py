@@ -303,3 +303,12 @@ SELECT request_id, client,
 FROM req
 WHERE age IS NULL OR capital_gain IS NULL OR capital_loss IS NULL OR hours_per_week IS NULL
 """
+
+POPULATION_ESTIMATES_SQL = "WITH " + CLEAN_RECORDS_CTE + r"""
+, sums AS (
+  SELECT education, sex, count(*) AS records, sum(fnlwgt) AS people,
+    coalesce(sum(fnlwgt) FILTER (label = '>40K'), 0.0) AS high_people
+  FROM records GROUP BY CUBE (education, sex) HAVING count(*) > 0
+)
+SELECT *, high_people / nullif(people, 0) AS high_share FROM sums
+"""

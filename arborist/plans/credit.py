@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,6 +91,26 @@ def credit_payment_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     return long.groupBy("pay_column", "status").agg(F.count(F.lit(1)).alias("n"))
 
 
+def credit_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How many clients moved from each repayment status to each other one, month by month.
+
+    Shows how arrears build up or clear. ``share`` is that of the clients who had the first status.
+    """
+    months = PAY_COLUMNS[::-1]
+    steps = [
+        F.struct(
+            F.lit(a).alias("from_month"), F.lit(b).alias("to_month"),
+            F.col(a).cast("int").alias("from_status"), F.col(b).cast("int").alias("to_status"),
+        )
+        for a, b in zip(months, months[1:])
+    ]
+    moves = clients(spark, folder).select(F.inline(F.array(*steps)))
+    counted = moves.groupBy("from_month", "to_month", "from_status", "to_status").agg(F.count(F.lit(1)).alias("n"))
+    # One row per pair of status codes is left, so the window is small.
+    left = F.sum("n").over(Window.partitionBy("from_month", "from_status"))
+    return counted.withColumn("share", F.col("n") / left)
+
+
 _FITTED: dict = {}
 
 
@@ -104,10 +124,15 @@ def _eligible(df: DataFrame) -> DataFrame:
     )
 
 
+def eligible_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients with all 23 numbers present, with their side of the split."""
+    return _eligible(split_clients(spark, folder))
+
+
 def credit_model(spark: SparkSession, folder: str) -> tuple[TreeModel, DataFrame]:
     """Default tree (gini, depth 5, 32 bins) on the train clients with all 23 numbers present."""
     key = input_state(spark, folder, "credit_clients")
-    rows = _eligible(split_clients(spark, folder))
+    rows = eligible_clients(spark, folder)
     if key not in _FITTED:
         _FITTED[key] = fit_tree(rows.where(F.col("split") == "train"), SPEC, max_depth=5, max_bins=32, seed=1, key="ID")
     return _FITTED[key], rows

@@ -27,3 +27,17 @@ SELECT pay_column, status, count(*) AS n FROM (
   UNPIVOT INCLUDE NULLS (status FOR pay_column IN (PAY_0, PAY_2, PAY_3, PAY_4, PAY_5, PAY_6))
 ) GROUP BY ALL
 """
+
+# One row per client and step, from the earliest month to the latest.
+CREDIT_STATUS_TRANSITIONS_SQL = r"""
+WITH c AS (SELECT DISTINCT * FROM credit_clients),
+moves AS (
+  SELECT 'PAY_6' AS from_month, 'PAY_5' AS to_month, PAY_6 AS from_status, PAY_5 AS to_status FROM c
+  UNION ALL SELECT 'PAY_5', 'PAY_4', PAY_5, PAY_4 FROM c
+  UNION ALL SELECT 'PAY_4', 'PAY_3', PAY_4, PAY_3 FROM c
+  UNION ALL SELECT 'PAY_3', 'PAY_2', PAY_3, PAY_2 FROM c
+  UNION ALL SELECT 'PAY_2', 'PAY_0', PAY_2, PAY_0 FROM c
+),
+counted AS (SELECT from_month, to_month, from_status, to_status, count(*) AS n FROM moves GROUP BY ALL)
+SELECT *, n / sum(n) OVER (PARTITION BY from_month, from_status) AS share FROM counted
+"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from arborist.plans import census, census_sql, credit, credit_sql, furniture, furniture_sql, order_risk, order_risk_sql
+from arborist.plans import census, census_audit, census_sql, credit, credit_sql, furniture, furniture_sql, order_risk, order_risk_sql
 from arborist.streaming import census as census_stream
 from tests.conftest import diff, duck, same_rows
 
@@ -30,6 +30,7 @@ PAIRS = {
     "census_feature_vectors": (census.census_feature_vectors, census_sql.FEATURE_VECTORS_SQL),
     "census_request_feature_vectors": (census.census_request_feature_vectors, census_sql.REQUEST_FEATURE_VECTORS_SQL),
     "census_requests_rejected": (census.census_requests_rejected, census_sql.REQUESTS_REJECTED_SQL),
+    "census_population_estimates": (census_audit.census_population_estimates, census_sql.POPULATION_ESTIMATES_SQL),
     "stream_census_class_counts": (census_stream.stream_census_class_counts, census_sql.STREAM_CLASS_COUNTS_SQL),
     "stream_request_volume_hourly": (census_stream.stream_request_volume_hourly, census_sql.REQUEST_VOLUME_HOURLY_SQL),
     "furniture_label_index": (furniture.furniture_label_index, furniture_sql.FURNITURE_LABEL_INDEX_SQL),
@@ -40,6 +41,7 @@ PAIRS = {
     "credit_stratified_split": (credit.credit_stratified_split, credit_sql.CREDIT_STRATIFIED_SPLIT_SQL),
     "credit_class_balance": (credit.credit_class_balance, credit_sql.CREDIT_CLASS_BALANCE_SQL),
     "credit_payment_status_counts": (credit.credit_payment_status_counts, credit_sql.CREDIT_PAYMENT_STATUS_COUNTS_SQL),
+    "credit_status_transitions": (credit.credit_status_transitions, credit_sql.CREDIT_STATUS_TRANSITIONS_SQL),
     "order_risk_table": (order_risk.order_risk_table, order_risk_sql.ORDER_RISK_TABLE_SQL),
     "order_risk_split_counts": (order_risk.order_risk_split_counts, order_risk_sql.ORDER_RISK_SPLIT_COUNTS_SQL),
     "order_risk_entry": (order_risk.order_risk_entry, order_risk_sql.ORDER_RISK_CONFUSION_SQL),
