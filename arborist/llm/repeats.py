@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arborist.llm.batches import text_slices
-from arborist.llm.storage import stored
+from arborist.llm.storage import discard, stored
 from arborist.llm.words import RunHashes, mix, window_hashes
 
 PLACE = "doc_id long, start long, windows int"
@@ -158,7 +158,10 @@ def repeated_spans(
         F.min("start").alias("start"), (F.max("start") + shape.size).alias("stop")
     )
     spans = whole.unionByName(edges.drop("segment")).groupBy("doc_id")
-    return stored(spans.agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans")
+    spans = stored(spans.agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans")
+    discard(listed)
+    discard(found)
+    return spans
 
 
 def covered(spans: list[dict] | None, size: int) -> np.ndarray:

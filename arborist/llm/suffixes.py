@@ -15,6 +15,7 @@ a finished group extends. A second pass emits every group in order.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,30 @@ from pyspark.sql import functions as F
 from arborist.functions.columns import document_key
 from arborist.llm.batches import text_slices
 from arborist.llm.repeats import PLACE, Segments, Windows, covered, cut_segments, repeated_spans, shared_segments
-from arborist.llm.storage import stored
-from arborist.llm.words import BYTE_CODES
+from arborist.llm.storage import discard, stored
+from arborist.llm.words import BYTE_CODES, split_words
 
 GRAM = 16
 
 
+@dataclass
+class Units:
+    """Consecutive texts as bytes or words: each unit's hash and first byte, and each text's range of units."""
+
+    data: bytes
+    hashes: np.ndarray
+    starts: np.ndarray
+    first: np.ndarray
+
+
+def text_units(texts: list[bytes], words: bool) -> Units:
+    if words:
+        found = split_words(texts)
+        return Units(found.data.tobytes(), found.hashes, np.append(found.starts, len(found.data)), found.first)
+    data = b"".join(texts)
+    return Units(data, BYTE_CODES[np.frombuffer(data, np.uint8)], np.arange(len(data) + 1), np.cumsum([0, *map(len, texts)]))
+
+
 def suffix_array(symbols: list[int]) -> list[int]:
     """Start positions of all suffixes in order. The last symbol must be the only 0, the least."""
     size = len(symbols)
@@ -103,11 +122,11 @@ def suffix_array(symbols: list[int]) -> list[int]:
     return order
 
 
-def sorted_segments(data: bytes, bounds: np.ndarray, found: Segments) -> np.ndarray:
+def sorted_segments(units: Units, found: Segments, gram: int) -> np.ndarray:
     """The segments in the order of the suffixes at their anchors, up to the end of each text."""
     last = np.append(np.diff(found.owner) != 0, True)
-    stops = np.where(last, bounds[found.owner + 1], np.append(found.anchors[1:], 0) + GRAM)
-    phrases = [data[a:b] for a, b in zip(found.anchors.tolist(), stops.tolist())]
+    stops = np.where(last, units.first[found.owner + 1], np.append(found.anchors[1:], 0) + gram)
+    phrases = [units.data[a:b] for a, b in zip(units.starts[found.anchors].tolist(), units.starts[stops].tolist())]
     ranks = {p: k + 2 for k, p in enumerate(sorted(set(phrases)))}
     symbols, segment = [], []
     for k, (phrase, ends) in enumerate(zip(phrases, last.tolist())):
@@ -120,24 +139,23 @@ def sorted_segments(data: bytes, bounds: np.ndarray, found: Segments) -> np.ndar
     return order[order >= 0]
 
 
-def repeated_segments(docs: DataFrame, shape: Windows) -> DataFrame:
-    """Segments of every text in bytes, a row for neighbouring equal ones: seed, content, places."""
+def repeated_segments(docs: DataFrame, shape: Windows, words: bool) -> DataFrame:
+    """Segments of every text, a row for neighbouring equal ones: seed, content, places in bytes or words."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            texts = [(t or "").encode() for t in part["text"].to_pylist()]
-            data, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
-            found = cut_segments(BYTE_CODES[np.frombuffer(data, np.uint8)], bounds, shape)
+            units = text_units([(t or "").encode() for t in part["text"].to_pylist()], words)
+            found = cut_segments(units.hashes, units.first, shape)
             if not len(found.starts):
                 continue
-            order = sorted_segments(data, bounds, found)
+            order = sorted_segments(units, found, shape.gram)
             seeds, contents = found.seeds[order], found.contents[order]
             first = np.flatnonzero(np.append(True, (seeds[1:] != seeds[:-1]) | (contents[1:] != contents[:-1])))
             owner = found.owner[order]
             places = pa.StructArray.from_arrays(
                 [
                     part["doc_id"].take(pa.array(owner)),
-                    pa.array(found.starts[order] - bounds[owner]),
+                    pa.array(found.starts[order] - units.first[owner]),
                     pa.array(found.windows[order].astype(np.int32)),
                 ],
                 names=["doc_id", "start", "windows"],
@@ -155,38 +173,46 @@ def repeated_segments(docs: DataFrame, shape: Windows) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, f"seed long, content long, places array<struct<{kind}>>")
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 400, whole_characters: bool = False) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 400, words: bool = False) -> DataFrame:
     """Remove each byte in a string of `window` bytes that also starts anywhere else in the corpus.
 
+    With `words`, the window counts words, runs without ASCII white space, and
+    each word in a repeated run goes with the white space after it.
+
     Texts are UTF-8; strings never cross documents, may overlap, and are judged
-    on the input, so every copy goes. With `whole_characters`, a character goes if
-    any of its bytes does, and what remains is valid text. Returns (doc_id, kept, n_bytes, n_removed,
+    on the input, so every copy goes. Returns (doc_id, kept, n_bytes, n_removed,
     n_spans): the remaining bytes, and how many maximal runs went. Null and
     empty texts have no bytes; rows that repeat a doc_id with its text count as
     one document and return a row each, other texts of a doc_id are other
     documents; rows without a doc_id are kept whole. Other columns are ignored.
     """
-    shape = Windows(window, window // 2, min(GRAM, window // 2))
+    # Few anchors of words keep the tables of segments small; what follows an anchor is still long enough to be rare.
+    shape = Windows(window, window * 4 // 5, max(1, min(4, window // 5))) if words else Windows(window, window // 2, min(GRAM, window // 2))
     docs = docs.select("doc_id", document_key().alias("key"), "text")
     named = docs.where("doc_id IS NOT NULL").select(F.col("key").alias("doc_id"), "text")
-    segments = stored(repeated_segments(named, shape), "segments")
+    segments = stored(repeated_segments(named, shape, words), "segments")
     places = shared_segments(segments, "size(places)").select("seed", "content", "mixed", F.inline("places"))
     # A repeated row has its segments at the same places, and is no copy of itself.
     shared = stored(places.distinct(), "shared")
-    spans = repeated_spans(
-        shared, named, shape, lambda text: BYTE_CODES[np.frombuffer(text.encode(), np.uint8)], first_stays=False
-    )
+    discard(segments)
+    spans = repeated_spans(shared, named, shape, lambda text: text_units([text.encode()], words).hashes, first_stays=False)
+    discard(shared)
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             rows = []
             for text, repeats in zip(part["text"].to_pylist(), part["spans"].to_pylist()):
                 data = (text or "").encode()
-                gone = covered(repeats, len(data)) if repeats else np.zeros(0, bool)
-                if whole_characters and repeats:
-                    character = np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
-                    gone = np.isin(character, character[gone])
-                kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if repeats else data
+                if not repeats:
+                    rows.append((data, len(data), 0, 0))
+                    continue
+                gone = covered(repeats, len(data))
+                if words:
+                    starts = text_units([data], words).starts
+                    # The white space before the first word stays.
+                    lengths = np.diff(np.minimum(starts, len(data)), prepend=0)
+                    gone = np.repeat(np.append(False, gone[: len(starts) - 1]), lengths)
+                kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
                 rows.append((kept, len(data), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
             kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
             yield pa.record_batch(

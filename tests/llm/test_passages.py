@@ -61,8 +61,23 @@ def test_all_copies_of_repeated_bytes_go(corpus):
         expected[doc_id] = (bytes(b for b, g in zip(d, gone) if not g), int(gone.sum()), runs)
     found = remove_repeated_passages(corpus(texts()), size).collect()
     assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in found} == expected
-    whole = remove_repeated_passages(corpus(texts()), size, whole_characters=True).collect()
-    assert all(bytes(r.kept).decode() is not None for r in whole)
+
+
+def test_all_copies_of_repeated_words_go(corpus):
+    size = 25
+    words = {i: [(m.start(), m[0]) for m in WORD.finditer(t or "")] for i, t in texts()}
+    runs = lambda found: [tuple(w for _, w in found[k : k + size]) for k in range(len(found) - size + 1)]
+    starts = Counter(run for found in words.values() for run in runs(found))
+    expected = {}
+    for doc_id, text in texts():
+        found, gone = words[doc_id], set()
+        for k, run in enumerate(runs(found)):
+            gone.update(range(k, k + size) if starts[run] > 1 else ())
+        ends = [*(at for at, _ in found[1:]), len(text or "")]
+        before = (text or "")[: found[0][0]] if found else text or ""
+        expected[doc_id] = before + "".join(text[at:end] for k, ((at, _), end) in enumerate(zip(found, ends)) if k not in gone)
+    kept = {r.doc_id: bytes(r.kept).decode() for r in remove_repeated_passages(corpus(texts()), size, words=True).collect()}
+    assert kept == expected and any(len(kept[i]) < len(t or "") for i, t in texts())
 
 
 def test_repeated_rows_are_no_copies_of_themselves(corpus):
