@@ -21,6 +21,8 @@ from arborist.llm.suffixes import remove_repeated_passages
 from arborist.llm.toxicity import learn_toxicity, score_toxicity
 
 TOXIC_FROM = 0.7
+#: Words of a passage that is cut out where it repeats.
+PASSAGE = 50
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -57,8 +59,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents without the passages that occur more than once."""
-    cut = remove_repeated_passages(keyed(docs), whole_characters=True).where("n_removed > 0")
+    """All documents without the passages of PASSAGE or more words that occur more than once."""
+    cut = remove_repeated_passages(keyed(docs), PASSAGE, words=True).where("n_removed > 0")
     cut = cut.select(F.col("doc_id").alias("key"), F.col("kept").cast("string").alias("kept")).dropDuplicates(["key"])
     text = F.coalesce("kept", "text")
     joined = docs.withColumn("key", document_key()).join(cut, "key", "left")
