@@ -62,6 +62,8 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """All documents without the passages of PASSAGE or more words that occur more than once."""
     cut = remove_repeated_passages(keyed(docs), PASSAGE, words=True).where("n_removed > 0")
     cut = cut.select(F.col("doc_id").alias("key"), F.col("kept").cast("string").alias("kept")).dropDuplicates(["key"])
+    # Written, so that the shuffled texts behind it are gone when all texts are shuffled again.
+    cut = stored(cut, "cut")
     text = F.coalesce("kept", "text")
     joined = docs.withColumn("key", document_key()).join(cut, "key", "left")
     return joined.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
