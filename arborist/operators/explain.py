@@ -14,15 +14,17 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arborist.functions.columns import plain_decimal
 from arborist.operators import features as feat
 from arborist.operators.models import TreeModel, class_probability
-from arborist.session import fresh_path
+from arborist.session import fresh_path, written
 
 NODE_PATHS_SQL = """
 WITH RECURSIVE paths(tree_id, node_id, parent_id, depth, conditions) AS (
@@ -278,6 +280,63 @@ def partial_dependence(counterfactual: DataFrame, score: str = "p_high") -> Data
     )
 
 
+def cell_values(model: TreeModel) -> list[Column]:
+    """Per feature slot, one value for all values that no split of the model tells apart.
+
+    Expects the columns of ``TreeModel.featurize``. Records that agree in all
+    of these get the same scores.
+    """
+    spark = SparkSession.getActiveSession()
+    splits = node_table(spark, model).where("left_child IS NOT NULL").select("feature_index", "threshold", "left_cats").distinct().collect()
+    labels, columns = model.category_labels, []
+    for slot, field in enumerate(model.spec.features):
+        own = [s for s in splits if s["feature_index"] == slot]
+        if field in labels:
+            sides = [set(s["left_cats"]) for s in own]
+            first: dict[tuple, float] = {}
+            # Unseen values have the index after the last one.
+            same = [first.setdefault(tuple(k in side for side in sides), float(k)) for k in range(len(labels[field]) + 1)]
+            columns.append(F.get(feat.lit_array(same), F.col(feat.index_column(field)).cast("int")))
+        else:
+            cuts = feat.lit_array(sorted({s["threshold"] for s in own}) + [float("inf")])
+            columns.append(F.get(F.filter(cuts, lambda cut: cut >= F.col(field)), 0))
+    return columns
+
+
+def dependence_by_cells(
+    model: TreeModel, rows: DataFrame, grids: Mapping[str, Sequence[str]], target_label: str, correct_only: bool = False
+) -> DataFrame:
+    """The partial dependence of ``counterfactual_scores``, worked out without scoring every row: (field, value, n_rows, mean_p_high).
+
+    Rows that the model cannot tell apart, the field itself aside, form a cell.
+    Each cell is scored once per grid value and weighs as many rows as it has,
+    so the work after one count depends on the model and not on the data.
+    With ``correct_only``, rows count where the prediction is their own label.
+    """
+    slots = [f"_slot{k}" for k in range(len(model.spec.features))]
+    label = F.col(model.spec.label).alias("_label") if correct_only else F.lit(None).cast("string").alias("_label")
+    coded = model.featurize(rows).select(label, *[c.alias(s) for c, s in zip(cell_values(model), slots)])
+    cells = written(coded.groupBy("_label", *slots).agg(F.count("*").alias("_n")), "cells")
+    fanned = []
+    # Cells are small but take long to score, so they must not be put together in a few tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for field, values in grids.items():
+        own = slots[model.spec.features.index(field)]
+        index = {v: k for k, v in enumerate(model.category_labels[field])}
+        points = json.dumps([{"field": field, "value": v, own: float(index.get(v, len(index)))} for v in values])
+        grid = F.from_json(F.lit(points), f"array<struct<field: string, value: string, {own}: double>>")
+        merged = cells.groupBy("_label", *[s for s in slots if s != own]).agg(F.sum("_n").alias("_n"))
+        fanned.append(merged.repartition(tasks).select("*", F.inline(grid)))
+    points = VectorAssembler(inputCols=slots, outputCol="features").transform(reduce(DataFrame.unionByName, fanned))
+    scored = model.classifier.transform(points)
+    if correct_only:
+        scored = scored.where(F.get(feat.lit_array(model.labels), F.col("prediction").cast("int")) == F.col("_label"))
+    p_high = class_probability("probability", model.class_index(target_label))
+    return scored.groupBy("field", "value").agg(
+        F.sum("_n").alias("n_rows"), (F.sum(F.col("_n") * p_high) / F.sum("_n")).alias("mean_p_high")
+    )
+
+
 def fidelity(df: DataFrame, target: str, imitation: str, extra: Mapping | None = None) -> DataFrame:
     """Agreement and R^2 of an imitating model's class index against its target model's, in one aggregate.
 

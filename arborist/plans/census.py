@@ -738,23 +738,24 @@ def census_counterfactual_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _counterfactual(spark, folder, TREE)
 
 
+def _partial_dependence(spark, folder, settings, correct_only: bool = False) -> DataFrame:
+    fm = fitted(spark, folder, settings)
+    return explain.dependence_by_cells(fm.model, _test(spark, folder), _grids(fm, PD_FIELDS), HIGH, correct_only)
+
+
 def census_partial_dependence(spark: SparkSession, folder: str) -> DataFrame:
     """Mean tree probability of >40K per value of education and of marital status, over all test records."""
-    return explain.partial_dependence(_counterfactual(spark, folder, TREE))
+    return _partial_dependence(spark, folder, TREE)
 
 
 def census_partial_dependence_correct_only(spark: SparkSession, folder: str) -> DataFrame:
     """The biased curve: only counterfactual rows predicted as the record's own true label."""
-    fm = fitted(spark, folder, TREE)
-    test = _test(spark, folder)
-    cf = explain.counterfactual_scores(fm.model, test.withColumn("_key", F.struct("line_id", "label")), _grids(fm, PD_FIELDS), "_key", HIGH)
-    kept = cf.where(F.col("predicted_label") == F.col("_key.label"))
-    return explain.partial_dependence(kept)
+    return _partial_dependence(spark, folder, TREE, correct_only=True)
 
 
 def census_forest_partial_dependence(spark: SparkSession, folder: str) -> DataFrame:
     """Mean forest probability of >40K per value of education and of marital status."""
-    return explain.partial_dependence(_counterfactual(spark, folder, FOREST))
+    return _partial_dependence(spark, folder, FOREST)
 
 
 # ---------------------------------------------------------------- surrogate

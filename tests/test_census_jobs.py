@@ -12,6 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from arborist.operators import explain
 from arborist.operators.split import hash_split
 from arborist.plans import census
 from arborist.streaming import census as census_stream
@@ -146,6 +147,23 @@ def test_counterfactual_and_partial_dependence(spark, sf, records, test_count):
     assert all(r["n_rows"] <= test_count for r in biased)
 
 
+@pytest.mark.parametrize("settings", [census.TREE, census.NOTEBOOK_FOREST])
+@pytest.mark.parametrize("correct_only", [False, True])
+def test_cells_give_the_curve_of_all_counterfactual_rows(spark, tiny, settings, correct_only):
+    fm = census.fitted(spark, tiny, settings)
+    # A made-up record with values that training never saw.
+    test = census.valid_records(spark, tiny).where("batch = 'test'")
+    test = test.unionByName(test.limit(1).withColumns({"education": F.lit("none"), "workclass": F.lit(None).cast("string"), "age": F.lit(1e9)}))
+    grids = {f: sorted(fm.model.category_labels[f]) for f in census.PD_FIELDS}
+    keyed = test.withColumn("_key", F.struct("line_id", "label"))
+    scores = explain.counterfactual_scores(fm.model, keyed, grids, "_key", census.HIGH)
+    if correct_only:
+        scores = scores.where("predicted_label = _key.label")
+    expected = {(r.field, r.value): (r.n_rows, pytest.approx(r.mean_p_high)) for r in explain.partial_dependence(scores).collect()}
+    cells = explain.dependence_by_cells(fm.model, test, grids, census.HIGH, correct_only).collect()
+    assert {(r.field, r.value): (r.n_rows, r.mean_p_high) for r in cells} == expected
+
+
 def test_forest_outputs(spark, sf, records, test_count):
     expanded = census.census_forest_expanded_scores(spark, sf).collect()
     assert len(expanded) == test_count
