@@ -4,27 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def read_headerless_csv(spark: SparkSession, path: str, n_fields: int, sep: str = ",") -> DataFrame:
+def read_headerless_csv(spark: SparkSession, path: str | list[str], n_fields: int, sep: str = ",", origin: bool = False) -> DataFrame:
     """Read headerless delimited files as all-string ``_c0.._c{n-1}`` columns.
 
     Values are kept exactly as written: leading and trailing spaces stay, and
-    quotes are ordinary characters, so a field never spans a separator. The
-    schema is explicit, so no pass over the data is spent on inference.
+    quotes are ordinary characters, so a field never spans a separator. Lines
+    of spaces only are skipped. A line with too few fields has nulls at its
+    end, one with too many loses the rest; with ``origin``, the columns
+    ``file``, ``line`` (the whole text) and ``pieces`` (how many fields it
+    really has) show where a broken row came from and what it said.
     """
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(n_fields)])
-    return (
-        spark.read.schema(schema)
-        .option("sep", sep)
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    lines = spark.read.text(path).withColumnRenamed("value", "line").where(F.trim("line") != "")
+    found = [F.col("_metadata.file_path").alias("file"), "line", piece_count("line", sep).alias("pieces")] if origin else []
+    return lines.select(*found, *split_delimited("line", n_fields, sep))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
