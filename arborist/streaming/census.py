@@ -1,11 +1,10 @@
 """Structured Streaming jobs over survey lines and scoring requests.
 
-All three jobs keep their progress and state in a checkpoint folder and write
-through ``foreachBatch`` into one folder per micro-batch id, overwriting it.
-A micro-batch replayed after a failure therefore replaces its own output
-instead of adding to it, and readers take, for each key, the row of the
-latest micro-batch. Restarting a stopped job resumes from the checkpoint
-with nothing lost or counted twice.
+All jobs keep their progress and state in a checkpoint folder. Counts and the
+status of clients are tables with a row per key, of which each micro-batch
+writes a new version (see ``streaming.tables``). Predictions are appended, in
+one folder per micro-batch that a replay overwrites. Restarting a stopped job
+resumes from the checkpoint with nothing lost or counted twice.
 
 State: every line_id or request_id ever seen, and the counts themselves.
 Files may arrive in any order and copies any time later, so there is no
@@ -22,9 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from arborist.operators.models import TreeModel
 from arborist.plans import census
 from arborist.session import fresh_path
-
-BATCH_COLUMN = "micro_batch"
-
+from arborist.streaming.tables import BATCH_COLUMN, next_version, read_version, replacing
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -42,13 +39,6 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """For each key, the values written by the latest micro-batch (an upsert read)."""
-    updates = spark.read.parquet(path)
-    latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
-    return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -67,14 +57,14 @@ def start_class_counts(spark: SparkSession, source: str, book: census.Codebook,
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out}/checkpoint")
-        .foreachBatch(lambda df, batch_id: _write_batch(df, f"{out}/updates", batch_id))
+        .foreachBatch(lambda df, batch_id: next_version(spark, f"{out}/counts", batch_id, replacing(df, ["batch", "label"])))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def read_class_counts(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, f"{out}/updates", ["batch", "label"], ["n"])
+    return read_version(spark, f"{out}/counts")
 
 
 def stream_census_class_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -136,14 +126,14 @@ def start_hourly_volume(spark: SparkSession, source: str, out: str,
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out}/checkpoint")
-        .foreachBatch(lambda df, batch_id: _write_batch(df, f"{out}/updates", batch_id))
+        .foreachBatch(lambda df, batch_id: next_version(spark, f"{out}/volume", batch_id, replacing(df, ["client", "window_start"])))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def read_hourly_volume(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, f"{out}/updates", ["client", "window_start"], ["requests"])
+    return read_version(spark, f"{out}/volume")
 
 
 def stream_request_volume_hourly(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -151,3 +141,55 @@ def stream_request_volume_hourly(spark: SparkSession, folder: str, out: str | No
     out = out or fresh_path(spark, "stream-hourly")
     _run(start_hourly_volume(spark, f"{folder}/census_request[s].parquet", out))
     return read_hourly_volume(spark, out)
+
+
+# ---------------------------------------------------------------- client status
+
+def status_of(requests: DataFrame, model: TreeModel) -> DataFrame:
+    """Per client: requests, rejects, and the latest request with its predicted income band, null if rejected."""
+    usable = census.scorable(requests, model.spec)
+    keep = ["client", "requested_at", "request_id"]
+    scored = model.score(requests.where(usable)).select(*keep, "predicted_label", F.lit(0).cast("long").alias("rejected"))
+    others = requests.where(~usable).select(*keep, F.lit(None).cast("string").alias("predicted_label"), F.lit(1).cast("long").alias("rejected"))
+    return _latest_status(scored.unionByName(others).select(
+        "client", F.lit(1).cast("long").alias("requests"), "rejected", F.col("requested_at").alias("last_requested_at"),
+        F.col("request_id").alias("last_request_id"), F.col("predicted_label").alias("last_predicted_label"),
+    ))
+
+
+def _latest_status(parts: DataFrame) -> DataFrame:
+    last = ["last_requested_at", "last_request_id", "last_predicted_label"]
+    summed = parts.groupBy("client").agg(
+        F.sum("requests").alias("requests"), F.sum("rejected").alias("rejected"), F.max(F.struct(*last)).alias("last")
+    )
+    return summed.select("client", "requests", "rejected", "last.*")
+
+
+def start_client_status(spark: SparkSession, source: str, model: TreeModel, book: census.Codebook, out: str,
+                        available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+    """Keep one row per calling application: its volume, its rejects and its latest request."""
+    records = census.request_records(_stream(spark, source, max_files).dropDuplicates(["request_id"]), book)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        new = status_of(df, model)
+        next_version(spark, f"{out}/status", batch_id, lambda old: new if old is None else _latest_status(old.unionByName(new)))
+
+    writer = records.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def read_client_status(spark: SparkSession, out: str) -> DataFrame:
+    return read_version(spark, f"{out}/status")
+
+
+def stream_client_status(spark: SparkSession, folder: str, out: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Stream the requests to the end and return the status of every client.
+
+    A late request always counts, but becomes a client's latest only if it was made last.
+    """
+    out = out or fresh_path(spark, "stream-client-status")
+    model = census.load_or_fit_tree(spark, folder, model_path, f"{out}/model")
+    book = census.read_codebook(spark, folder)
+    _run(start_client_status(spark, f"{folder}/census_request[s].parquet", model, book, out))
+    return read_client_status(spark, out)
