@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,22 @@ def byte_encoding(description: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special), ends
 
 
+class ByteEncoder:
+    """Encodes texts with a byte-level BPE description; `sentence_ends` says which ids end a sentence."""
+
+    def __init__(self, description: str):
+        self.description = description
+        self.fast, self.sentence_ends = byte_encoding(description)
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # Its pattern gives up on a million characters of white space. The other library is slower, but does not.
+            whole = tokenizers.Tokenizer.from_str(self.description)
+            return np.array(whole.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def best_cuts(nodes: list[int], penalties: list[int], size: int) -> list[int]:
     """Positions among the rising `nodes` that cut them into sequences of at most `size` at least cost.
 
@@ -147,11 +164,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
         description = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, sentence_ends = byte_encoding(description.value)
-        packer = Packer(size, sentence_ends, TaskContext.get().partitionId() << 36)
+        encoder = ByteEncoder(description.value)
+        packer = Packer(size, encoder.sentence_ends, TaskContext.get().partitionId() << 36)
         for part in text_slices(batches):
             for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all")
+                ids = encoder.encode(text or "")
                 yield from packer.add(doc_id, np.append(ids, np.uint32(end_id)))
         if packer.tokens:
             yield packer.cut(final=True)

@@ -36,6 +36,14 @@ def test_packed_pieces_hold_every_token_once_and_in_order(corpus):
         assert (own.offset == np.cumsum([0, *own.length[:-1]])).all() and own.length.sum() <= 64
 
 
+def test_long_white_space_is_packed_like_any_text(corpus):
+    text = "one. " + " \n" * 600_000 + "<|endoftext|>two"
+    ids = tokenizers.Tokenizer.from_file(path("byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids + [0]
+    pieces = pack_documents(corpus([(1, text)]), path("byte_bpe_50k.json")).collect()
+    whole = b"".join(bytes(p.ids) for p in sorted(pieces, key=lambda p: p.start))
+    assert np.frombuffer(whole, "<u4").tolist() == ids
+
+
 def test_cuts_cost_the_least():
     rng = np.random.default_rng(1)
     for _ in range(100):
