@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from functools import reduce
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arborist.functions.columns import unit_hash
+from arborist.operators import profile
 from arborist.operators.models import TreeModel, class_probability
 from arborist.operators.prepare import number_rows
 from arborist.plans import census
@@ -105,6 +109,60 @@ def census_population_estimates(spark: SparkSession, folder: str) -> DataFrame:
     return sums.withColumn("high_share", F.try_divide("high_people", "people"))
 
 
+# ---------------------------------------------------------------- redundant values and fields
+
+
+def census_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories that differ from a more frequent one only in case or outer white space, to merge before training.
+
+    Counted over all valid records and scoring requests. Of equally frequent spellings, the first is the standard.
+    """
+    fields = census.read_codebook(spark, folder).categorical
+    tables = [census.valid_records(spark, folder), census.requests(spark, folder)]
+    long = reduce(DataFrame.unionByName, [profile.long_fields(t, fields) for t in tables]).where("value IS NOT NULL")
+    counts = long.groupBy("field", "value").agg(F.count("*").alias("n"))
+    counts = counts.withColumn("_same", F.lower(F.btrim("value", F.lit(" \t\n\r\v\f"))))
+    best = counts.groupBy("field", "_same").agg(F.min(F.struct((-F.col("n")).alias("n"), "value")).alias("best"))
+    best = best.select("field", "_same", F.col("best.value").alias("standard"), (-F.col("best.n")).alias("standard_n"))
+    return counts.join(best, ["field", "_same"]).where("value <> standard").select("field", "value", "standard", "n", "standard_n")
+
+
+def associations(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """How much of each field's uncertainty goes when another one is known: (field, given, explained), from 0 to 1.
+
+    One pass counts the values of every field and pair of fields; a sum of
+    n ln n for each of them is all that entropies need. A field with a single
+    value has no uncertainty and a null result, as all have without records.
+    """
+    kinds = dict(records.dtypes)
+    # Adding 0.0 makes -0.0 and 0.0 one number.
+    text = {f: (F.col(f"`{f}`") + F.lit(0.0)).cast("string") if kinds[f] == "double" else F.col(f"`{f}`") for f in fields}
+    pairs = [
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), text[a].alias("x"), text[b].alias("y"))
+        for k, a in enumerate(fields) for b in fields[k:]
+    ]
+    counts = records.select(F.inline(F.array(*pairs))).groupBy("a", "b", "x", "y").agg(F.count("*").alias("n"))
+    sums = counts.groupBy("a", "b").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log("n")).alias("nlogn")).collect()
+    spread = {frozenset((r.a, r.b)): r.nlogn for r in sums}
+    whole = sums[0].n * math.log(sums[0].n) if sums else 0.0
+    rows = []
+    for field, given in permutations(fields, 2):
+        explained = None
+        # A constant field's sum equals the whole but for rounding.
+        if sums and whole - spread[frozenset((field,))] > 1e-9 * whole:
+            left = spread[frozenset((given,))] - spread[frozenset((field, given))]
+            explained = min(1.0, 1 - left / (whole - spread[frozenset((field,))]))
+            explained = 0.0 if explained < 1e-9 else explained
+        rows.append((field, given, explained))
+    return records.sparkSession.createDataFrame(rows, "field string, given string, explained double")
+
+
+def census_field_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each survey field determines each other one among the train records, to find redundant features."""
+    fields = [f for f in census.read_codebook(spark, folder).names if f != "fnlwgt"]
+    return associations(census.valid_records(spark, folder).where("batch = 'train'"), fields)
+
+
 # ---------------------------------------------------------------- drift of scores
 
 BANDS = 10

@@ -312,3 +312,15 @@ POPULATION_ESTIMATES_SQL = "WITH " + CLEAN_RECORDS_CTE + r"""
 )
 SELECT *, high_people / nullif(people, 0) AS high_share FROM sums
 """
+
+SPELLING_VARIANTS_SQL = "WITH " + CLEAN_RECORDS_CTE + _CATEGORICAL_LONG + _REQUESTS_LONG + r"""
+, c AS (
+  SELECT field, value, count(*) AS n
+  FROM (SELECT field, value FROM long UNION ALL SELECT field, value FROM req_long WHERE value IS NOT NULL)
+  GROUP BY ALL
+), s AS (
+  SELECT *, first_value(value) OVER best AS standard, first_value(n) OVER best AS standard_n
+  FROM c WINDOW best AS (PARTITION BY field, lower(trim(value, E' \t\n\r\x0b\x0c')) ORDER BY n DESC, value)
+)
+SELECT field, value, standard, n, standard_n FROM s WHERE value <> standard
+"""

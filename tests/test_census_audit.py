@@ -78,3 +78,22 @@ def test_weekly_monitor_follows_from_scored_requests(spark, sf, tmp_path):
         assert w.rejected == w.requests - len(rows) and w.psi >= 0
         assert w.high_share == pytest.approx(sum(r.predicted_label == census.HIGH for r in rows) / len(rows))
         assert w.mean_p_high == pytest.approx(sum(r.p_high for r in rows) / len(rows))
+
+
+def test_associations_are_shares_of_entropy(spark):
+    rows = [(f"a{k % 6}", f"b{k % 3}", float(k % 4), "same", -0.0 if k % 2 else 0.0) for k in range(120)] + [("a0", "b1", 1.0, "same", 0.0)]
+    fields = ["a", "b-c", "x", "one", "zero"]
+    df = spark.createDataFrame(rows, "a string, `b-c` string, x double, one string, zero double")
+
+    def entropy(values):
+        return -sum(n / len(values) * math.log(n / len(values)) for n in Counter(values).values())
+
+    found = {(r.field, r.given): r.explained for r in census_audit.associations(df, fields).collect()}
+    for i, field in enumerate(fields):
+        for j, given in enumerate(fields):
+            if i != j:
+                own = entropy([r[i] for r in rows])
+                left = entropy([(r[i], r[j]) for r in rows]) - entropy([r[j] for r in rows])
+                expected = pytest.approx(1 - left / own, abs=1e-9) if own else None
+                assert found.pop((field, given)) == expected
+    assert not found and {r.explained for r in census_audit.associations(df.limit(0), fields).collect()} == {None}

@@ -30,6 +30,7 @@ PAIRS = {
     "census_feature_vectors": (census.census_feature_vectors, census_sql.FEATURE_VECTORS_SQL),
     "census_request_feature_vectors": (census.census_request_feature_vectors, census_sql.REQUEST_FEATURE_VECTORS_SQL),
     "census_requests_rejected": (census.census_requests_rejected, census_sql.REQUESTS_REJECTED_SQL),
+    "census_spelling_variants": (census_audit.census_spelling_variants, census_sql.SPELLING_VARIANTS_SQL),
     "census_population_estimates": (census_audit.census_population_estimates, census_sql.POPULATION_ESTIMATES_SQL),
     "stream_census_class_counts": (census_stream.stream_census_class_counts, census_sql.STREAM_CLASS_COUNTS_SQL),
     "stream_request_volume_hourly": (census_stream.stream_request_volume_hourly, census_sql.REQUEST_VOLUME_HOURLY_SQL),
