@@ -94,34 +94,18 @@ def shared_segments(segments: DataFrame, copies: str = "1L") -> DataFrame:
     return segments.join(seeds.where("copies > 1").drop("copies"), "seed")
 
 
-def repeated_spans(
-    shared: DataFrame, docs: DataFrame, shape: Windows, units_of: Callable[[str], np.ndarray], first_stays: bool
+def listed_windows(
+    docs: DataFrame, shape: Windows, units_of: Callable[[str], np.ndarray], names: str = "doc_id long"
 ) -> DataFrame:
-    """Spans of units covered by repeated windows: (doc_id, spans array<struct<start, stop>>).
+    """The windows of the segments in `wanted`, one by one: seed, hash, the columns `names`, segment, start, copies.
 
-    `shared` has a row per segment: seed, content, mixed, doc_id, start,
-    windows, and is read more than once. With `first_stays`, the first
-    occurrence, by doc_id and start, doesn't count as repeated. Without it, a
-    doc_id stands for one text, and `shared` has each place once.
+    `docs` has those columns, text, and wanted, an array of (seed, start, windows, copies).
     """
-    place = F.struct("doc_id", "start")
-    contents = shared.groupBy("seed", "content", "mixed", "windows").agg(
-        F.count("*").alias("copies"), F.min(place).alias("first")
-    )
-    again = shared.join(contents.where("copies > 1").select("seed", "content", "first"), ["seed", "content"])
-    if first_stays:
-        again = again.where(place != F.col("first"))
-    whole = again.select("doc_id", "start", (F.col("start") + F.col("windows") - 1 + shape.size).alias("stop"))
-
-    wanted = (
-        contents.where("mixed")
-        .groupBy(F.col("first.doc_id").alias("doc_id"))
-        .agg(F.collect_list(F.struct("seed", "first.start", "windows", "copies")).alias("wanted"))
-    )
+    columns = [name.split()[0] for name in names.split(",")]
 
     def list_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            for doc_id, text, segments in zip(*(part[c].to_pylist() for c in ("doc_id", "text", "wanted"))):
+            for row, (text, segments) in enumerate(zip(*(part[c].to_pylist() for c in ("text", "wanted")))):
                 runs = RunHashes(units_of(text))
                 sizes = np.array([s["windows"] for s in segments])
                 starts = np.repeat([s["start"] for s in segments], sizes)
@@ -130,29 +114,43 @@ def repeated_spans(
                     [
                         pa.array(np.repeat([s["seed"] for s in segments], sizes)),
                         pa.array(runs.at(at, at + shape.size).view(np.int64)),
-                        pa.array(np.full(len(at), doc_id)),
+                        *(part[c].take(pa.array(np.full(len(at), row))) for c in columns),
                         pa.array(starts),
                         pa.array(at),
                         pa.array(np.repeat([s["copies"] for s in segments], sizes)),
                     ],
-                    names=["seed", "hash", "doc_id", "segment", "start", "copies"],
+                    names=["seed", "hash", *columns, "segment", "start", "copies"],
                 )
 
-    asked_for = docs.select("doc_id", "text").join(wanted, "doc_id")
-    if not first_stays:
-        # A repeated row would list, and so count, its windows again.
-        asked_for = asked_for.dropDuplicates(["doc_id"])
-    listed = stored(
-        asked_for.mapInArrow(list_windows, "seed long, hash long, doc_id long, segment long, start long, copies long"),
-        "windows",
+    return docs.mapInArrow(list_windows, f"seed long, hash long, {names}, segment long, start long, copies long")
+
+
+def repeated_spans(
+    shared: DataFrame, docs: DataFrame, shape: Windows, units_of: Callable[[str], np.ndarray]
+) -> DataFrame:
+    """Spans of units covered by repeated windows: (doc_id, spans array<struct<start, stop>>).
+
+    `shared` has a row per segment: seed, content, mixed, doc_id, start,
+    windows, each place once, and is read more than once. A doc_id stands for
+    one text.
+    """
+    contents = shared.groupBy("seed", "content", "mixed", "windows").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first")
+    )
+    again = shared.join(contents.where("copies > 1").select("seed", "content"), ["seed", "content"])
+    whole = again.select("doc_id", "start", (F.col("start") + F.col("windows") - 1 + shape.size).alias("stop"))
+
+    wanted = (
+        contents.where("mixed")
+        .groupBy(F.col("first.doc_id").alias("doc_id"))
+        .agg(F.collect_list(F.struct("seed", "first.start", "windows", "copies")).alias("wanted"))
     )
-    counted = [F.sum("copies").alias("all"), *([F.min(place).alias("first")] if first_stays else [])]
-    found = stored(listed.groupBy("seed", "hash").agg(*counted).where("all > 1").drop("all"), "repeated")
-    # Segments with an equal one elsewhere are settled as a whole, but for the copy that stays.
-    asked = listed if first_stays else listed.where("copies = 1")
-    windows = asked.drop("copies").join(found, ["seed", "hash"])
-    if first_stays:
-        windows = windows.where(place != F.col("first"))
+    # A repeated row would list, and so count, its windows again.
+    asked_for = docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"])
+    listed = stored(listed_windows(asked_for, shape, units_of), "windows")
+    found = stored(listed.groupBy("seed", "hash").agg(F.sum("copies").alias("all")).where("all > 1").drop("all"), "repeated")
+    # Segments with an equal one elsewhere are settled as a whole.
+    windows = listed.where("copies = 1").drop("copies").join(found, ["seed", "hash"])
     # A segment is shorter than two windows, so its repeated windows cover all between them.
     edges = windows.groupBy("doc_id", "segment").agg(
         F.min("start").alias("start"), (F.max("start") + shape.size).alias("stop")

@@ -195,7 +195,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 400, words: bool = F
     # A repeated row has its segments at the same places, and is no copy of itself.
     shared = stored(places.distinct(), "shared")
     discard(segments)
-    spans = repeated_spans(shared, named, shape, lambda text: text_units([text.encode()], words).hashes, first_stays=False)
+    spans = repeated_spans(shared, named, shape, lambda text: text_units([text.encode()], words).hashes)
     discard(shared)
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

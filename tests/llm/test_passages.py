@@ -7,7 +7,7 @@ from itertools import combinations
 
 import numpy as np
 
-from arborist.llm.factors import remove_earlier_passages
+from arborist.llm.factors import greedy_factors, remove_earlier_passages
 from arborist.llm.similar import similar_documents
 from arborist.llm.suffixes import remove_repeated_passages, suffix_array
 
@@ -47,6 +47,38 @@ def test_earlier_passages_go_and_first_ones_stay(corpus):
     assert found == expected and any(n for *_, n in expected.values())
 
 
+def test_factors_name_the_earlier_passage_of_each_removed_word(corpus):
+    words = {i: WORD.findall(t or "") for i, t in texts()}
+    found = remove_earlier_passages(corpus(texts())).collect()
+    for row in found:
+        end = 0
+        for f in row.factors:
+            source = words[f.source_id][f.source_start : f.source_start + f.length]
+            assert source == words[row.doc_id][f.start : f.start + f.length]
+            assert (f.source_id, f.source_start) < (row.doc_id, f.start) and f.start >= end
+            end = f.start + f.length
+        assert sum(f.length for f in row.factors) == row.n_removed
+    assert any(len(row.factors) > 1 for row in found)
+
+
+def test_parse_takes_the_match_that_reaches_furthest():
+    """Blocks 0-30 and 25-50 continue in one source, so together they beat 0-40 of another."""
+    match = lambda start, stop, source, shift: dict(start=start, stop=stop, source_id=source, source_text=0, shift=shift)
+    found = greedy_factors([match(25, 50, 1, 7), match(0, 40, 2, 0), match(0, 30, 1, 7), match(45, 70, 3, -5), match(90, 110, 1, 0)])
+    assert [(f.start, f.length, f.source_id, f.source_start) for f in found] == [(0, 50, 1, 7), (50, 20, 3, 45), (90, 20, 1, 90)]
+    assert greedy_factors([]) == []
+
+
+def test_texts_of_one_id_are_documents_of_their_own(corpus):
+    """Made-up texts of different lengths under one doc_id: what they share stays in exactly one of them."""
+    rng = random.Random(9)
+    own, shared = ([f"w{rng.randrange(10**6)}" for _ in range(n)] for n in (35, 25))
+    rows = [(4, " ".join(shared)), (4, " ".join(own + shared)), (4, " ".join(own + shared)), (None, " ".join(shared)), (5, " ".join(shared))]
+    found = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in remove_earlier_passages(corpus(rows)).collect())
+    first, second = [(4, 25, 0), (4, 60, 25), (4, 60, 25)], [(4, 25, 25), (4, 60, 0), (4, 60, 0)]
+    assert found in ([(0, 25, 0), *texts, (5, 25, 25)] for texts in (first, second))
+
+
 def test_all_copies_of_repeated_bytes_go(corpus):
     size = 100
     data = {i: (t or "").encode() for i, t in texts()}
