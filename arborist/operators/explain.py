@@ -25,6 +25,7 @@ from arborist.functions.columns import plain_decimal
 from arborist.operators import features as feat
 from arborist.operators.models import TreeModel, class_probability
 from arborist.session import fresh_path, written
+from arborist.spec import FeatureSpec
 
 NODE_PATHS_SQL = """
 WITH RECURSIVE paths(tree_id, node_id, parent_id, depth, conditions) AS (
@@ -37,6 +38,18 @@ WITH RECURSIVE paths(tree_id, node_id, parent_id, depth, conditions) AS (
 SELECT tree_id, node_id, parent_id, depth, conditions FROM paths
 """
 
+#: `steps` holds each split passed on the way, with how much it changed the share of a class.
+SHARE_STEPS_SQL = """
+WITH RECURSIVE walks(tree_id, node_id, share, steps) AS (
+  SELECT tree_id, node_id, share, CAST(array() AS ARRAY<STRUCT<field: STRING, change: DOUBLE>>)
+  FROM {nodes} WHERE node_id = 0
+  UNION ALL
+  SELECT e.tree_id, e.child_id, e.share, concat(w.steps, array(named_struct('field', e.field, 'change', e.share - w.share)))
+  FROM walks w JOIN {edges} e ON e.tree_id = w.tree_id AND e.parent_id = w.node_id
+)
+SELECT * FROM walks
+"""
+
 
 def node_table(spark: SparkSession, model: TreeModel, path: str | None = None) -> DataFrame:
     """One row per node of every tree of the classifier.
@@ -217,6 +230,39 @@ def leaf_rules(described: DataFrame, paths: DataFrame) -> DataFrame:
     )
 
 
+def leaf_contributions(described: DataFrame, spec: FeatureSpec, class_index: int | None) -> DataFrame:
+    """How the splits on the way to each leaf add up to its share of one class.
+
+    Columns: tree_id, leaf_index, base (the class's share among all train rows),
+    share (among those in the leaf), and for the features that split the way,
+    greatest contribution first, ``features`` and ``contributions``: the summed
+    changes of the share. Base and contributions add up to the share.
+    """
+    total = F.aggregate("counts", F.lit(0.0), lambda a, b: a + b)
+    share = F.lit(0.0) if class_index is None else F.get("counts", F.lit(class_index)) / total
+    nodes = described.select("tree_id", "node_id", "left_child", "right_child", "field", share.alias("share"))
+    children = nodes.where("left_child IS NOT NULL").select(
+        "tree_id", F.col("node_id").alias("parent_id"), "field", F.explode(F.array("left_child", "right_child")).alias("child_id")
+    )
+    edges = children.join(nodes.select("tree_id", F.col("node_id").alias("child_id"), "share"), ["tree_id", "child_id"])
+    spark = described.sparkSession
+    with _recursion_rows(spark, described.count()):
+        walks = written(spark.sql(SHARE_STEPS_SQL, nodes=nodes, edges=edges), "walks")
+    leaves = walks.join(described.where("is_leaf").select("tree_id", "node_id"), ["tree_id", "node_id"])
+    order = Window.partitionBy("tree_id").orderBy("node_id")
+    leaves = leaves.withColumn("leaf_index", (F.row_number().over(order) - 1).cast("double"))
+    changes = leaves.select("tree_id", "node_id", F.inline("steps")).groupBy("tree_id", "node_id", "field").agg(F.sum("change").alias("change"))
+    slot = F.array_position(feat.lit_array(list(spec.features)), F.col("field"))
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("change")).alias("rank"), slot.alias("slot"), "field", "change")))
+    changes = changes.groupBy("tree_id", "node_id").agg(ranked.alias("ranked"))
+    base = nodes.where("node_id = 0").select("tree_id", F.col("share").alias("base"))
+    return leaves.join(changes, ["tree_id", "node_id"], "left").join(base, "tree_id").select(
+        "tree_id", "leaf_index", "base", "share",
+        F.coalesce("ranked.field", F.array().cast("array<string>")).alias("features"),
+        F.coalesce("ranked.change", F.array().cast("array<double>")).alias("contributions"),
+    )
+
+
 def importance_rows(importances: Sequence[float], slot_names: Sequence[str]) -> list[tuple[str, float, int]]:
     """(feature, importance, rank): rank 1 is the largest, ties by slot."""
     order = sorted(range(len(slot_names)), key=lambda i: (-float(importances[i]), i))

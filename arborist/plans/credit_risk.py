@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arborist.operators import explain
 from arborist.operators.models import class_probability
 from arborist.operators.ranking import area_under_curve, threshold_curve
 from arborist.operators.selection import Candidate, held_out_scores, mean_auc
@@ -31,6 +32,21 @@ def credit_default_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     return threshold_curve(scored, "risk", F.expr(DEFAULTED))
 
 
+def credit_default_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's risk of default by the credit tree, and which columns raise or lower it by how much.
+
+    A client's risk is that of all train clients (``base``) plus the
+    contributions of the columns that the tree asks about on the client's path.
+    """
+    model, clients = credit_model(spark, folder)
+    described, _ = explain.tree_tables(spark, model, {})
+    reasons = explain.leaf_contributions(described, model.spec, model.class_index("1"))
+    reasons = reasons.select(F.col("leaf_index").alias("leaf"), "base", F.col("share").alias("probability"), "features", "contributions")
+    # One row per leaf.
+    scored = model.score(clients).select("ID", "leaf").join(F.broadcast(reasons), "leaf")
+    return scored.select("ID", "base", "probability", "features", "contributions")
+
+
 def credit_model_selection_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Compare trees and forests by five-fold cross-validation, and judge the best one on the test clients.
 

@@ -78,3 +78,22 @@ def test_model_selection_judges_the_winner_only(spark, sf, tmp_path):
     hits, misses = ([r.risk for r in test if r[credit.LABEL] == k] for k in (1, 0))
     won = sum((a > b) + (a == b) / 2 for a in hits for b in misses)
     assert best.test_auc == pytest.approx(won / (len(hits) * len(misses))) and best.test_auc > 0.55
+
+
+def test_reasons_add_up_to_each_clients_risk(spark, sf):
+    reasons = {r.ID: r for r in credit_risk.credit_default_reasons(spark, sf).collect()}
+    model, clients = credit.credit_model(spark, sf)
+    scored = credit_risk.with_default_risk(model, clients).collect()
+    train = [r for r in scored if r.split == "train"]
+    base = sum(r[credit.LABEL] for r in train) / len(train)
+    defaults = {}
+    for r in train:
+        defaults.setdefault(reasons[r.ID].probability, []).append(r[credit.LABEL])
+    assert len(reasons) == len(scored) and len(defaults) > 3
+    assert all(abs(sum(found) / len(found) - risk) < 1e-12 for risk, found in defaults.items())
+    for r in scored:
+        found = reasons[r.ID]
+        assert found.probability == r.risk and abs(found.base - base) < 1e-12
+        assert abs(found.base + sum(found.contributions) - found.probability) < 1e-9
+        assert found.contributions == sorted(found.contributions, reverse=True)
+        assert len(set(found.features)) == len(found.features) == len(found.contributions) > 0
