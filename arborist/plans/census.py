@@ -15,10 +15,12 @@ one model share one fit.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,7 +32,7 @@ from arborist.operators import features as feat
 from arborist.operators.models import TreeModel, class_probability, expand_scores, fit_forest, fit_tree, load_tree_model
 from arborist.operators.prepare import deal_by_key, one_row_per_key, spread
 from arborist.operators.split import hash_split
-from arborist.session import fresh_path
+from arborist.session import fresh_path, written
 from arborist.sources.csv import piece_count, split_delimited
 from arborist.sources.tables import input_state
 from arborist.spec import FeatureSpec
@@ -382,6 +384,7 @@ class FittedModel:
     book: Codebook
     folder: str
     tables: tuple[DataFrame, DataFrame] | None = None
+    predictions: DataFrame | None = None
 
     def tree_tables(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """(described nodes, paths), written to the shared folder on first use."""
@@ -390,10 +393,10 @@ class FittedModel:
         return self.tables
 
 
-_FITTED: dict[tuple, FittedModel] = {}
+_FITTED: dict[tuple, Any] = {}
 
 
-def _cached(spark: SparkSession, folder: str, kind: str, build) -> FittedModel:
+def _cached(spark: SparkSession, folder: str, kind: str, build: Callable[[], Any]) -> Any:
     key = (*input_state(spark, folder, "census_lines"), kind)
     if key not in _FITTED:
         _FITTED[key] = build()
@@ -434,9 +437,14 @@ def scored_test(spark: SparkSession, folder: str, settings=TREE) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, folder: str, settings) -> DataFrame:
-    return scored_test(spark, folder, settings).select(
-        "line_id", "label", "prediction", "predicted_label", vector_to_array("probability").alias("probability")
-    )
+    """The model's prediction of every test record, scored and written on first use; all reports read it."""
+    fm = fitted(spark, folder, settings)
+    if fm.predictions is None:
+        scored = scored_test(spark, folder, settings).select(
+            "line_id", "label", "prediction", "predicted_label", vector_to_array("probability").alias("probability")
+        )
+        fm.predictions = written(scored, "census-predictions")
+    return fm.predictions
 
 
 def census_tree_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,7 +468,7 @@ def census_forest_notebook_predictions(spark: SparkSession, folder: str) -> Data
 
 
 def _accuracy(spark, folder, settings) -> DataFrame:
-    return evaluate.accuracy(scored_test(spark, folder, settings), "indexedLabel", "prediction")
+    return evaluate.accuracy(_predictions(spark, folder, settings), "label", "predicted_label")
 
 
 def census_tree_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -472,7 +480,7 @@ def census_forest_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _confusion(spark, folder, settings) -> DataFrame:
-    return evaluate.confusion_counts(scored_test(spark, folder, settings), "label", "predicted_label", LABELS)
+    return evaluate.confusion_counts(_predictions(spark, folder, settings), "label", "predicted_label", LABELS)
 
 
 def census_tree_confusion(spark: SparkSession, folder: str) -> DataFrame:
@@ -494,11 +502,10 @@ def census_forest_misclassified(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _misclassified(spark, folder, settings) -> DataFrame:
-    fm = fitted(spark, folder, settings)
-    scored = scored_test(spark, folder, settings)
-    return evaluate.misclassified_rows(scored, "label", "predicted_label").select(
-        "line_id", "label", "predicted_label", class_probability("probability", fm.model.class_index(HIGH)).alias("p_high")
-    )
+    high = fitted(spark, folder, settings).model.class_index(HIGH)
+    p_high = F.lit(0.0) if high is None else F.get("probability", F.lit(high))
+    wrong = evaluate.misclassified_rows(_predictions(spark, folder, settings), "label", "predicted_label")
+    return wrong.select("line_id", "label", "predicted_label", p_high.alias("p_high"))
 
 
 def census_forest_confident_errors(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
@@ -783,15 +790,13 @@ def surrogate(spark: SparkSession, folder: str) -> FittedModel:
 
 
 def census_surrogate_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Forest and surrogate predictions side by side for each test record, from one scored table."""
-    forest = fitted(spark, folder, FOREST).model
-    tree = surrogate(spark, folder).model
-    both = tree.score(forest.score(_test(spark, folder), prefix="forest_"), prefix="surrogate_")
-    return both.select(
-        "line_id", "label",
-        F.col("forest_prediction").alias("forest_prediction"),
-        F.col("surrogate_prediction").alias("surrogate_prediction"),
-    )
+    """Forest and surrogate predictions side by side for each test record, scored once."""
+    forest, tree = fitted(spark, folder, FOREST).model, surrogate(spark, folder)
+    if tree.predictions is None:
+        both = tree.model.score(forest.score(_test(spark, folder), prefix="forest_"), prefix="surrogate_")
+        both = both.select("line_id", "label", "forest_prediction", "surrogate_prediction")
+        tree.predictions = written(both, "surrogate-predictions")
+    return tree.predictions
 
 
 def census_surrogate_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -836,10 +841,19 @@ def census_surrogate_importances(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- feature vectors and requests
 
+def _feature_stages(spark: SparkSession, folder: str) -> PipelineModel:
+    """The stages that make the census tree's feature vectors; their dictionaries need no tree."""
+
+    def build():
+        spec = read_codebook(spark, folder).spec(EXCLUDED)
+        return feat.relax_label_indexer(feat.featurizer(spec, _train(spark, folder)))
+
+    return _cached(spark, folder, "feature_stages", build)
+
+
 def census_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The eleven-slot feature vector and label index of every valid record (train dictionaries)."""
-    fm = fitted(spark, folder, TREE)
-    out = fm.model.featurize(valid_records(spark, folder))
+    out = _feature_stages(spark, folder).transform(valid_records(spark, folder))
     return out.select("line_id", "batch", vector_to_array("features").alias("features"), "indexedLabel")
 
 
@@ -876,10 +890,9 @@ def requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def census_request_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Feature vector of every scorable request, built with the training dictionaries."""
-    fm = fitted(spark, folder, TREE)
-    reqs = request_records(_requests(spark, folder), fm.book)
-    kept = reqs.where(scorable(reqs, fm.model.spec))
-    return fm.model.featurize(kept).select("request_id", vector_to_array("features").alias("features"))
+    reqs = requests(spark, folder)
+    kept = reqs.where(scorable(reqs, read_codebook(spark, folder).spec(EXCLUDED)))
+    return _feature_stages(spark, folder).transform(kept).select("request_id", vector_to_array("features").alias("features"))
 
 
 def score_requests(model: TreeModel, requests: DataFrame) -> DataFrame:
@@ -900,9 +913,8 @@ def census_requests_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def census_requests_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """Requests that cannot be scored, with the reason."""
-    fm = fitted(spark, folder, TREE)
-    reqs = request_records(_requests(spark, folder), fm.book)
-    return reqs.where(~scorable(reqs, fm.model.spec)).select("request_id", "client", rejection_reason(fm.model.spec).alias("reason"))
+    reqs, spec = requests(spark, folder), read_codebook(spark, folder).spec(EXCLUDED)
+    return reqs.where(~scorable(reqs, spec)).select("request_id", "client", rejection_reason(spec).alias("reason"))
 
 
 def census_requests_scoring_job(spark: SparkSession, folder: str, out: str | None = None,
