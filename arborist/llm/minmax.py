@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arborist.functions.columns import document_key
 from arborist.llm.batches import text_slices
+from arborist.llm.keys import document_key
 from arborist.llm.components import connected_components
 from arborist.llm.similar import pairs_across, shingle_sets, verified, whole_sets
 from arborist.llm.storage import stored

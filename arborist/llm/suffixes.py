@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arborist.functions.columns import document_key
 from arborist.llm.batches import text_slices
+from arborist.llm.keys import document_key
 from arborist.llm.repeats import PLACE, Segments, Windows, covered, cut_segments, repeated_spans, shared_segments
 from arborist.llm.storage import discard, stored
 from arborist.llm.words import BYTE_CODES, split_words
