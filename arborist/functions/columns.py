@@ -27,11 +27,6 @@ def unit_hash(id_col, seed: int = 100) -> Column:
     return F.conv(head, 16, 10).cast("bigint") / F.lit(4294967296.0)
 
 
-def document_key() -> Column:
-    """A number that rows share only if they agree in both doc_id and text; never null."""
-    return F.xxhash64("doc_id", "text")
-
-
 def vector_element(vector_col, index: int) -> Column:
     """Element ``index`` (0-based) of an ML vector column, null when out of range."""
     return F.get(vector_to_array(_col(vector_col)), index)
