@@ -127,3 +127,16 @@ def test_rows_are_numbered_in_order_within_their_group(spark):
     everything = prepare.number_rows(df, "place", ["y"]).collect()
     assert [r.y for r in sorted(everything, key=lambda r: r.place)] == sorted(r[2] for r in rows)
     assert {r.place for r in everything} == set(range(len(rows)))
+
+
+def test_fits_get_partitions_by_their_rows(spark, monkeypatch):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    rows = spark.range(1000)
+    try:
+        spark.conf.set(setting, "200")
+        assert prepare.deal_by_key(rows, "id").rdd.getNumPartitions() == prepare.DEALT_LEAST
+        monkeypatch.setattr(prepare, "DEALT_ROWS", 10)
+        assert prepare.deal_by_key(rows, "id").rdd.getNumPartitions() == 100
+    finally:
+        spark.conf.set(setting, before)
