@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from arborist.session import written
 from arborist.spec import FeatureSpec
 
+#: Most rows that a task gets on average where copies are dropped.
+GATHERED_ROWS = 250_000
 #: Rows per partition of a fit's input, and the number of partitions that smaller inputs get.
 DEALT_ROWS, DEALT_LEAST = 500_000, 24
 
@@ -138,6 +140,18 @@ def spread(table: DataFrame) -> DataFrame:
     return table
 
 
+def gather_copies(table: DataFrame, key: str) -> DataFrame:
+    """Deal a table read straight from files so that rows with an equal key meet, in tasks of bounded size.
+
+    A small compressed file can hold millions of rows. Dropping copies as it is
+    scanned would keep all of them in one task's memory; dealt like this, a
+    distinct that includes the key needs no further shuffle. The rows are
+    counted from the files' footers.
+    """
+    tasks = max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // GATHERED_ROWS))
+    return table.repartition(tasks, key)
+
+
 def deal_by_key(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Deal rows by a hash of their unique key, in key order within each partition.
 

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from arborist.operators import evaluate, explain, profile
 from arborist.operators import features as feat
 from arborist.operators.models import TreeModel, class_probability, expand_scores, fit_forest, fit_tree, load_tree_model
-from arborist.operators.prepare import deal_by_key, one_row_per_key, spread
+from arborist.operators.prepare import deal_by_key, gather_copies, one_row_per_key
 from arborist.operators.split import hash_split
 from arborist.session import fresh_path, written
 from arborist.sources.csv import piece_count, split_delimited
@@ -48,13 +48,13 @@ PD_FIELDS = ("education", "marital-status")
 N_FIELDS = 15
 
 
-# Tables that grow with the data; their scans are spread over the cluster when under-split.
-_LARGE = ("census_lines", "census_requests")
+# Tables that grow with the data, with the key that their copies share.
+_LARGE = {"census_lines": "line_id", "census_requests": "request_id"}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     df = spark.read.parquet(f"{folder}/{name}.parquet")
-    return spread(df) if name in _LARGE else df
+    return gather_copies(df, _LARGE[name]) if name in _LARGE else df
 
 
 @dataclass(frozen=True)

@@ -129,6 +129,14 @@ def test_rows_are_numbered_in_order_within_their_group(spark):
     assert {r.place for r in everything} == set(range(len(rows)))
 
 
+def test_copies_meet_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(prepare, "GATHERED_ROWS", 10)
+    spark.range(1000).selectExpr("id % 500 AS key").coalesce(1).write.parquet(str(tmp_path / "t"))
+    table = prepare.gather_copies(spark.read.parquet(str(tmp_path / "t")), "key")
+    held = table.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count_distinct("key").alias("keys")).collect()
+    assert sum(r.n for r in held) == 1000 and sum(r.keys for r in held) == 500 and max(r.n for r in held) < 100
+
+
 def test_fits_get_partitions_by_their_rows(spark, monkeypatch):
     setting = "spark.sql.shuffle.partitions"
     before = spark.conf.get(setting)
