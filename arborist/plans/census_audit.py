@@ -127,6 +127,21 @@ def census_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return counts.join(best, ["field", "_same"]).where("value <> standard").select("field", "value", "standard", "n", "standard_n")
 
 
+def coded_pairs(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Every record's values x and y of each two fields a and b, given by position; a field also pairs with itself.
+
+    Values are 64-bit hashes: numbers group several times faster than text, and
+    the chance that any two of a million values share one is below 1e-7.
+    """
+    kinds = dict(records.dtypes)
+    # Adding 0.0 makes -0.0 and 0.0 one number.
+    values = [F.col(f"`{f}`") + F.lit(0.0) if kinds[f] == "double" else F.col(f"`{f}`") for f in fields]
+    hashes = F.array(*[F.xxhash64(v.isNull(), v) for v in values]).alias("_hashes")
+    pairs = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in range(len(fields)) for b in range(a, len(fields))]
+    long = records.select(hashes).select("_hashes", F.inline(F.array(*pairs)))
+    return long.select("a", "b", F.get("_hashes", "a").alias("x"), F.get("_hashes", "b").alias("y"))
+
+
 def associations(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """How much of each field's uncertainty goes when another one is known: (field, given, explained), from 0 to 1.
 
@@ -134,16 +149,9 @@ def associations(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     n ln n for each of them is all that entropies need. A field with a single
     value has no uncertainty and a null result, as all have without records.
     """
-    kinds = dict(records.dtypes)
-    # Adding 0.0 makes -0.0 and 0.0 one number.
-    text = {f: (F.col(f"`{f}`") + F.lit(0.0)).cast("string") if kinds[f] == "double" else F.col(f"`{f}`") for f in fields}
-    pairs = [
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), text[a].alias("x"), text[b].alias("y"))
-        for k, a in enumerate(fields) for b in fields[k:]
-    ]
-    counts = records.select(F.inline(F.array(*pairs))).groupBy("a", "b", "x", "y").agg(F.count("*").alias("n"))
+    counts = coded_pairs(records, fields).groupBy("a", "b", "x", "y").agg(F.count("*").alias("n"))
     sums = counts.groupBy("a", "b").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log("n")).alias("nlogn")).collect()
-    spread = {frozenset((r.a, r.b)): r.nlogn for r in sums}
+    spread = {frozenset((fields[r.a], fields[r.b])): r.nlogn for r in sums}
     whole = sums[0].n * math.log(sums[0].n) if sums else 0.0
     rows = []
     for field, given in permutations(fields, 2):

@@ -97,3 +97,11 @@ def test_associations_are_shares_of_entropy(spark):
                 expected = pytest.approx(1 - left / own, abs=1e-9) if own else None
                 assert found.pop((field, given)) == expected
     assert not found and {r.explained for r in census_audit.associations(df.limit(0), fields).collect()} == {None}
+
+
+def test_pairs_of_values_are_numbers_that_keep_nulls_apart(spark):
+    df = spark.createDataFrame([("", 0.0), (None, -0.0), ("a", None)], "t string, d double")
+    pairs = census_audit.coded_pairs(df, ["t", "d"])
+    assert {kind for _, kind in pairs.dtypes} == {"int", "bigint"}
+    distinct = {(r.a, r.b): r.n for r in pairs.groupBy("a", "b").agg(F.count_distinct("x", "y").alias("n")).collect()}
+    assert distinct == {(0, 0): 3, (0, 1): 3, (1, 1): 2}
