@@ -21,6 +21,13 @@ from arborist.session import fresh_path, written
 # ---------------------------------------------------------------- permutation importance
 
 
+def own_values(records: DataFrame, columns: list[str], key: str) -> DataFrame:
+    """A row per record and column: key, the column's position ``_column``, and ``_own``, where only this column is filled."""
+    rows = records.select("*", F.explode(F.array(*[F.lit(k) for k in range(len(columns))])).alias("_column"))
+    own = [F.when(F.col("_column") == k, F.col(f"`{c}`")).alias(c) for k, c in enumerate(columns)]
+    return rows.select(key, "_column", F.struct(*own).alias("_own"))
+
+
 def permuted_values(records: DataFrame, columns: list[str], key: str, seed: int) -> DataFrame:
     """Every record with the value that each column gets when it is shuffled: the records' columns and ``shuffled``.
 
@@ -30,9 +37,7 @@ def permuted_values(records: DataFrame, columns: list[str], key: str, seed: int)
     are distributed; no task sees a whole column.
     """
     places = number_rows(records, "_place", [key])
-    values = records.select(
-        key, F.explode(F.array(*[F.lit(k) for k in range(len(columns))])).alias("_column"), F.struct(*columns).alias("_own")
-    )
+    values = own_values(records, columns, key)
     draw = F.concat_ws(":", "_column", F.col(key).cast("string"))
     dealt = number_rows(values.withColumn("_draw", unit_hash(draw, seed)), "_place", ["_draw", key], within=["_column"])
     own = [F.max(F.when(F.col("_column") == k, F.struct(F.col(f"_own.`{c}`").alias("v"))))["v"].alias(c) for k, c in enumerate(columns)]

@@ -25,6 +25,12 @@ def test_shuffled_columns_keep_their_values(spark):
     assert sum(s["a-b"] == rows[int(s["x"])][1] for s in shuffled) < 150
 
 
+def test_each_column_is_shuffled_without_the_others(spark):
+    df = spark.createDataFrame([(1, "a", 2.0)], "id long, `a-b` string, x double")
+    found = sorted((r._column, *r._own) for r in census_audit.own_values(df, ["a-b", "x"], "id").collect())
+    assert found == [(0, "a", None), (1, None, 2.0)]
+
+
 def test_permutation_importances(spark, sf):
     found = {r.feature: r for r in census_audit.census_permutation_importances(spark, sf).collect()}
     accuracy = census.census_tree_accuracy(spark, sf).first().accuracy
