@@ -3,14 +3,14 @@
 An inner product is no distance, but with one more coordinate that gives all
 candidates the same norm, the nearest vector is the one with the highest
 product. Candidates are dealt into blocks, and each block becomes an M-tree:
-pages with a centre, a covering radius and stored distances to the parent's
-centre. A search opens the nearest page first and skips whatever the triangle
-inequality already rules out.
+pages with a centre, a covering radius and the members' distances to the centre.
+Queries search together: each opens its nearest page first and skips whatever
+the triangle inequality already rules out, and those that open the same page
+compare with its members in one matrix product.
 """
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 #: Candidates and queries that meet in one task; their numbers bound its memory.
 BLOCK = 4096
-PAGE, FANOUT = 64, 12
+PAGE, FANOUT = 512, 12
 FOUND = "query_id long, vec_id long, score long"
 
 
@@ -28,13 +28,13 @@ FOUND = "query_id long, vec_id long, score long"
 class Page:
     """A node: its centre, the radius covering all below it, and its members or children.
 
-    `to_parts` holds the distance from this centre to each member or child's centre.
+    `to_members` holds the distance from the centre to each member.
     """
 
     centre: np.ndarray
     radius: float
-    to_parts: np.ndarray
     members: np.ndarray | None = None
+    to_members: np.ndarray | None = None
     children: list[Page] = field(default_factory=list)
 
 
@@ -49,7 +49,7 @@ def build_tree(points: np.ndarray, members: np.ndarray) -> Page:
     radius = float(away.max())
     # Copies, however many, cannot be told apart.
     if len(members) <= PAGE or (points[members] == points[members[0]]).all():
-        return Page(centre, radius, away, members)
+        return Page(centre, radius, members, away)
     # Pivots far from each other make compact pages.
     pivots, nearest = [int(away.argmax())], np.full(len(members), np.inf)
     owner = np.zeros(len(members), np.int64)
@@ -60,45 +60,69 @@ def build_tree(points: np.ndarray, members: np.ndarray) -> Page:
         if k + 1 < FANOUT:
             pivots.append(int(nearest.argmax()))
     children = [build_tree(points, part) for k in range(FANOUT) if len(part := members[owner == k])]
-    return Page(centre, radius, distances(np.array([c.centre for c in children]), centre), None, children)
+    return Page(centre, radius, children=children)
 
 
 class ProductIndex:
     """An M-tree over integer vectors for the highest inner products."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        real = vectors.astype(float)
+        order = np.argsort(ids, kind="stable")
+        self.ids, self.vectors = ids[order], vectors[order]
+        real = self.vectors.astype(float)
         norms = (real**2).sum(1)
         self.norm = float(norms.max())
         self.tree = build_tree(np.column_stack([real, np.sqrt(self.norm - norms)]), np.arange(len(ids)))
 
-    def search(self, own: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The k best (score, id) but `own`'s, ties to smaller ids."""
-        point = np.append(query.astype(float), 0.0)
-        level = float((point**2).sum()) + self.norm
-        slack = 1e-7 * (1 + level**0.5)
-        reach, best = np.inf, []
-        start = float(distances(self.tree.centre[None], point)[0])
-        queue, order = [(max(0.0, start - self.tree.radius), 0, start, self.tree)], 0
-        while queue and queue[0][0] <= reach:
-            _, _, away, page = heapq.heappop(queue)
-            near = np.abs(away - page.to_parts)
-            if page.members is None:
-                for k_child in np.flatnonzero(near - np.array([c.radius for c in page.children]) <= reach):
-                    child = page.children[k_child]
-                    to_child = float(distances(child.centre[None], point)[0])
-                    if to_child - child.radius <= reach:
-                        order += 1
-                        heapq.heappush(queue, (max(0.0, to_child - child.radius), order, to_child, child))
-                continue
-            members = page.members[near <= reach]
-            scores = self.vectors[members] @ query
-            found = [(s, i) for s, i in zip(scores.tolist(), self.ids[members].tolist()) if i != own]
-            best = heapq.nsmallest(k, best + found, key=lambda x: (-x[0], x[1]))
-            if len(best) == k:
-                reach = max(0.0, level - 2 * best[-1][0]) ** 0.5 + slack
-        return best
+    def search(self, own: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, id, score) of each query's k best vectors but those with its `own` id, ties to smaller ids.
+
+        Vectors are compared by rank: their number times the score, plus how
+        many ids come after theirs. No two ranks are equal, and one matrix
+        product gives them all.
+        """
+        n = len(self.ids)
+        points = np.column_stack([queries.astype(float), np.zeros(len(queries))])
+        level = (points**2).sum(1) + self.norm
+        highest = n * (1 + (self.norm * float(level.max())) ** 0.5)
+        # The fastest kind of number that holds every rank exactly.
+        kind = np.float64 if highest < 2**52 else np.longdouble if highest < 2**62 else object
+        asked = np.column_stack([queries.astype(kind), np.ones(len(queries), kind)])
+        held = np.column_stack([self.vectors.astype(kind) * n, np.arange(n)[::-1].astype(kind)])
+        best = np.full((len(queries), k), -np.inf, kind)
+        reach = np.full(len(queries), np.inf)
+
+        def compare(page: Page, rows: np.ndarray, away: np.ndarray) -> None:
+            within = reach[rows]
+            near = (page.to_members >= (away - within).min()) & (page.to_members <= (away + within).max())
+            members = page.members[near]
+            ranks = asked[rows] @ held[members].T
+            mine = np.flatnonzero(np.isin(own[rows], self.ids[members]))
+            ranks[mine] = np.where(self.ids[members] == own[rows[mine], None], -np.inf, ranks[mine])
+            better = np.flatnonzero((ranks > best[rows, :1]).any(1))
+            if len(better):
+                rows = rows[better]
+                best[rows] = np.sort(np.column_stack([best[rows], ranks[better]]), 1)[:, -k:]
+                worst = best[rows, 0].astype(float) / n - 1
+                reach[rows] = np.sqrt(np.maximum(0.0, level[rows] - 2 * worst)) + 1e-7 * (1 + np.sqrt(level[rows]))
+
+        def visit(page: Page, rows: np.ndarray, away: np.ndarray) -> None:
+            if page.members is not None:
+                return compare(page, rows, away)
+            to_children = np.column_stack([distances(points[rows], c.centre) for c in page.children])
+            nearest = to_children.argmin(1)
+            for first in (True, False):
+                for c, child in enumerate(page.children):
+                    to_child = to_children[:, c]
+                    opens = ((nearest == c) == first) & (to_child - child.radius <= reach[rows])
+                    if opens.any():
+                        visit(child, rows[opens], to_child[opens])
+
+        visit(self.tree, np.arange(len(queries)), distances(points, self.tree.centre))
+        query, place = np.nonzero(best > -np.inf)
+        ranks = best[query, place]
+        scores = (ranks // n).astype(np.int64)
+        return own[query], self.ids[n - 1 - (ranks % n).astype(np.int64)], scores
 
 
 def whole_vectors(vector: Column) -> Column:
@@ -129,15 +153,11 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataF
         return flat.reshape(len(rows), -1)
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-        found = []
+        found = [np.empty(0, np.int64)] * 3
         if len(asked) and len(held):
             index = ProductIndex(held["vec_id"].to_numpy(), matrix(held))
-            for own, query in zip(asked["vec_id"].to_pylist(), matrix(asked)):
-                found += [(own, i, s) for s, i in index.search(own, query, k)]
-        return pa.table(
-            [pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], [], []))],
-            names=["query_id", "vec_id", "score"],
-        )
+            found = index.search(asked["vec_id"].to_numpy(), matrix(asked), k)
+        return pa.table(list(found), names=["query_id", "vec_id", "score"])
 
     cell = ("dims", "block", "query_block")
     found = (
