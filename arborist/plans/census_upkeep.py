@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arborist.functions.columns import unit_hash
 from arborist.operators.calibration import corrected, fit_correction
 from arborist.operators.models import TreeModel, class_probability, fit_forest, fit_tree
+from arborist.operators.prepare import gather_copies
 from arborist.plans import census
 from arborist.plans.census import HIGH
 from arborist.session import fresh_path, written
@@ -23,6 +26,15 @@ def month_of(moment: Column) -> Column:
     return F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), days), "month")
 
 
+def dealt_by_month(records: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The given columns and the month of loading, dealt by line_id into tasks of bounded size and sorted by month in each.
+
+    Sorted, so that the scan of one month skips most of the others.
+    """
+    monthly = records.select(month_of(F.col("loaded_at")).alias("month"), *[F.col(f"`{c}`") for c in columns])
+    return gather_copies(monthly, "line_id").sortWithinPartitions("month")
+
+
 def retraining_gain(records: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Per month, how a tree fitted on all earlier records does against the first such tree, never fitted again.
 
@@ -32,9 +44,7 @@ def retraining_gain(records: DataFrame, spec: FeatureSpec) -> DataFrame:
     """
     _, _, _, _, depth, bins = census.TREE
     columns = dict.fromkeys(["line_id", *spec.features, spec.label])
-    # Sorted, so that the scan of one month skips most of the others.
-    monthly = records.select(month_of(F.col("loaded_at")).alias("month"), *columns).sortWithinPartitions("month")
-    monthly = written(monthly, "monthly-records")
+    monthly = written(dealt_by_month(records, columns), "monthly-records")
     counts = sorted(monthly.groupBy("month").count().collect())
 
     def accuracies(model: TreeModel, tested: DataFrame) -> dict:

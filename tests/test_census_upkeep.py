@@ -7,6 +7,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from arborist.operators import prepare
 from arborist.operators.calibration import corrected, fit_correction
 from arborist.plans import census, census_upkeep
 
@@ -68,3 +69,13 @@ def test_retraining_job_tests_each_month_before_it_fits(spark, sf):
 def test_no_month_without_an_earlier_one(spark, tiny):
     spec = census.read_codebook(spark, tiny).spec(census.EXCLUDED)
     assert census_upkeep.retraining_gain(census.valid_records(spark, tiny).where("false"), spec).collect() == []
+
+
+def test_months_are_sorted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(prepare, "GATHERED_ROWS", 10)
+    loaded = F.timestamp_seconds(F.col("id") * 86_400).alias("loaded_at")
+    records = spark.range(1000).select(F.col("id").alias("line_id"), loaded, F.lit("x").alias("marital-status")).coalesce(1)
+    dealt = census_upkeep.dealt_by_month(records, ["line_id", "marital-status"])
+    parts = [[r.month for r in part] for part in dealt.rdd.glom().collect()]
+    assert sum(map(len, parts)) == 1000 and max(map(len, parts)) < 100
+    assert all(part == sorted(part) for part in parts)
