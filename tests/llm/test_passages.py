@@ -2,14 +2,17 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from arborist.llm.factors import greedy_factors, remove_earlier_passages
+from arborist.llm.repeats import Windows
 from arborist.llm.similar import similar_documents
-from arborist.llm.suffixes import remove_repeated_passages, suffix_array
+from arborist.llm.suffixes import remove_repeated_passages, segment_rows, suffix_array
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -112,6 +115,20 @@ def test_all_copies_of_repeated_words_go(corpus):
     assert kept == expected and any(len(kept[i]) < len(t or "") for i, t in texts())
 
 
+def test_segments_are_cut_in_little_memory():
+    """Made-up texts of 4 MB in one batch: hashing them all at once would take many times their size."""
+    rng = random.Random(6)
+    rows = [rng.randbytes(1000).hex() for _ in range(2000)]
+    batch = pa.record_batch([pa.array(range(len(rows))), pa.array(rows)], names=["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        found = sum(part.num_rows for part in segment_rows([batch], Windows(400, 200, 16), False))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found > len(rows) and peak < 80 << 20
+
+
 def test_repeated_rows_are_no_copies_of_themselves(corpus):
     """Made-up texts: a row delivered twice keeps its text, while another text of its doc_id loses what they share."""
     rng = random.Random(8)
