@@ -46,3 +46,10 @@ def held(table: DataFrame, place: Column | None = None) -> list[int]:
 def test_lines_are_parsed_few_to_a_task(spark, folder):
     rows = held(census.parse_census_lines(spark, folder))
     assert sum(rows) == 1000 and max(rows) < 60
+
+
+def test_records_are_cleaned_few_to_a_task(spark, folder):
+    """Each task writes one file."""
+    assert sum(r.n for r in census.age_value_counts(spark, folder).collect()) == 1000
+    rows = held(census.census_records(spark, folder), F.input_file_name())
+    assert sum(rows) == 1000 and max(rows) < 60
