@@ -53,3 +53,8 @@ def test_records_are_cleaned_few_to_a_task(spark, folder):
     assert sum(r.n for r in census.age_value_counts(spark, folder).collect()) == 1000
     rows = held(census.census_records(spark, folder), F.input_file_name())
     assert sum(rows) == 1000 and max(rows) < 60
+
+
+def test_requests_are_scored_few_to_a_task(spark, folder):
+    rows = held(census.census_notebook_new_record(spark, folder))
+    assert sum(rows) == 1000 and max(rows) < 60
