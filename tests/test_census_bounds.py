@@ -58,3 +58,9 @@ def test_records_are_cleaned_few_to_a_task(spark, folder):
 def test_requests_are_scored_few_to_a_task(spark, folder):
     rows = held(census.census_notebook_new_record(spark, folder))
     assert sum(rows) == 1000 and max(rows) < 60
+
+
+def test_records_are_sorted_for_a_fit_few_to_a_task(spark, folder):
+    rows = held(prepare.deal_by_key(census.valid_records(spark, folder), "line_id"))
+    assert sum(rows) == 1000 and max(rows) < 60
+    assert sum(r.n for r in census.census_tree_confusion(spark, folder).collect()) == 0  # there are no test records
